@@ -66,6 +66,7 @@ def _first_problem(staging: DataFrame, hospitals: DataFrame) -> str:
 
 def load_upload(store: WarehouseStore, staged: DataFrame, upload_id: int, count_before: bool = False) -> LoadResult:
     """Load one upload's staged rows (staging columns plus billing_value) as a single unit."""
+    store.new_attempt()
     load_id = store.next_load_id()
     staging = store.write_staging(staged)
     current = store.snapshot()
