@@ -178,8 +178,8 @@ def clean_uploads(rows: DataFrame, layout: DataFrame, out_dir: str) -> DataFrame
     within each task, so a reader of one upload skips most row groups by their statistics.
     """
     plan = ops.UploadCleaning(rows, layout)
-    plan.rejects().sortWithinPartitions("upload_id", "row_no").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    plan.staged().sortWithinPartitions("upload_id").write.mode("overwrite").parquet(f"{out_dir}/staging")
+    plan.rejects().sortWithinPartitions("upload_id", "row_no").write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    plan.staged().sortWithinPartitions("upload_id").write.mode("errorifexists").parquet(f"{out_dir}/staging")
     return rows.sparkSession.read.schema(STAGING_SCHEMA).parquet(f"{out_dir}/staging")
 
 
@@ -200,5 +200,5 @@ def staged_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """
     inputs = Inputs(spark, folder)
     out_dir = fresh_work_dir(spark, "staged")
-    upload_cleaning(inputs).staged().write.mode("overwrite").parquet(out_dir)
+    upload_cleaning(inputs).staged().write.mode("errorifexists").parquet(out_dir)
     return spark.read.schema(STAGING_SCHEMA).parquet(out_dir)

@@ -147,7 +147,7 @@ def cleaned_uploads(inputs: Inputs, out_dir: str, include_raw_files: bool = True
     staged = clean_ops.UploadCleaning(rows, layout).staged()
     if too_long is not None:
         staged = staged.join(too_long.where(F.col("too_long")).select("upload_id"), "upload_id", "left_anti")
-    staged.sortWithinPartitions("upload_id").write.mode("overwrite").parquet(out_dir)
+    staged.sortWithinPartitions("upload_id").write.mode("errorifexists").parquet(out_dir)
     return inputs.spark.read.schema(STAGING_SCHEMA).parquet(out_dir)
 
 

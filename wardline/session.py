@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,9 +44,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the checkpoint root for tables one job writes and reads back."""
+    """A new, unused folder name under the checkpoint root for tables one job writes and reads back.
+
+    The folder is not created here; the first write creates it, and no write ever replaces
+    an existing folder.
+    """
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/wardline/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/wardline/{purpose}-{uuid.uuid4().hex[:12]}"
