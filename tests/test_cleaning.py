@@ -111,3 +111,19 @@ def test_result_does_not_depend_on_partitioning(spark):
     many = ops.UploadCleaning(rows.repartition(7), layout).staged()
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
     assert one.where(F.col("billing_amount").isNull()).count() == 0
+
+
+def test_keep_policy_stages_rows_with_missing_values(spark):
+    rows, batches = make_upload(spark, {1: [row(), row(discharge_date=None, room_number="2")]})
+    plan = ops.UploadCleaning(rows, ops.header_layout(batches), null_policy="keep")
+    staged = {r["room_number"]: r for r in plan.staged().collect()}
+    assert set(staged) == {"101", "2"} and staged["2"]["discharge_date"] is None
+    assert plan.rejects().count() == 0
+
+
+def test_quarantine_policy_holds_back_only_colliding_rows(spark):
+    rows, batches = make_upload(spark, {1: [row(), row(medication="Ibuprofen"), row(room_number="3")]})
+    plan = ops.UploadCleaning(rows, ops.header_layout(batches), on_conflict="quarantine")
+    assert [r["room_number"] for r in plan.staged().collect()] == ["3"]
+    assert sorted(r["row_no"] for r in plan.collided_rows().collect()) == [1, 2]
+    assert plan.audit().first()["staged_rows"] == 1

@@ -134,3 +134,12 @@ def test_new_ids_follow_existing_ones_in_hash_order(spark, store):
     import hashlib
     by_hash = sorted(doctors, key=lambda d: hashlib.sha256(d["doctor_name"].lower().encode()).hexdigest())
     assert [d["doctor_id"] for d in by_hash] == list(range(1, 31))
+
+
+def test_resolve_policy_takes_the_least_position(spark):
+    store = WarehouseStore.create(spark, tempfile.mkdtemp(prefix="wh-") + "/w")
+    staged = staged_of(spark, [row(), row(room_number="7", hospital_latitude="41.5")])
+    result = load_upload(store, staged, 1, coordinate_policy="resolve")
+    assert result.succeeded and result.inserted_facts == 2
+    hospital = store.table("hospitals").where("hospital_id > 0").first()
+    assert str(hospital["hospital_latitude"]) == "40.500000"

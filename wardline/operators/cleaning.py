@@ -222,17 +222,24 @@ def typed_staging(kept: DataFrame) -> DataFrame:
 class UploadCleaning:
     """The cleaning plan for a set of uploads, with every intermediate result exposed.
 
-    `rows` holds upload_id, row_no and the 17 raw cells; `layout` comes from header_layout.
-    Nothing is computed until a result is used.
+    `rows` holds upload_id, row_no and the 17 raw cells; `layout` comes from header_layout;
+    `cleaned`, when given, is clean_rows(rows) already computed. Nothing is computed until a
+    result is used.
     """
 
-    def __init__(self, rows: DataFrame, layout: DataFrame):
+    def __init__(self, rows: DataFrame, layout: DataFrame, cleaned: DataFrame | None = None,
+                 null_policy: str = "drop", on_conflict: str = "error"):
+        if null_policy not in ("drop", "keep") or on_conflict not in ("error", "quarantine"):
+            raise ValueError("null_policy is 'drop' or 'keep'; on_conflict is 'error' or 'quarantine'")
         self.rows = rows
         self.layout = layout
-        self.cleaned = clean_rows(rows)
+        self.null_policy = null_policy
+        self.on_conflict = on_conflict
+        self.cleaned = cleaned if cleaned is not None else clean_rows(rows)
         self.groups = duplicate_groups(self.cleaned)
         self.judged = judge_groups(self.groups, layout)
-        survivors = self.judged.where(F.size("null_columns") == 0)
+        # With null_policy 'keep', rows with missing values stay and the load's own NULL rules apply.
+        survivors = self.judged if null_policy == "keep" else self.judged.where(F.size("null_columns") == 0)
         # Consolidation judged as if every header were fine; `kept` applies the header check.
         self.merged_any_header = with_admission_key(consolidate(survivors))
         self.kept = self.merged_any_header.where(F.col("columns_ok"))
@@ -240,16 +247,32 @@ class UploadCleaning:
 
     def rejects(self) -> DataFrame:
         """Every upload row (copies included) with a missing carried column, for uploads with a good header."""
+        if self.null_policy == "keep":
+            return self.cleaned.select("upload_id", "row_no", F.array().cast("array<string>").alias("null_columns")).limit(0)
         judged = with_layout(self.cleaned, self.layout).where(F.col("columns_ok"))
         return judged.select(
             "upload_id", "row_no", null_columns().alias("null_columns")
         ).where(F.size("null_columns") > 0)
 
     def staged(self) -> DataFrame:
-        """Typed staging rows of uploads with a good header and no colliding keys."""
+        """Typed staging rows of uploads with a good header and no colliding keys.
+
+        With on_conflict 'quarantine' only the colliding rows are held back (see collided_rows)
+        and the rest of their upload is staged.
+        """
+        if self.on_conflict == "quarantine":
+            colliding = self.collisions.select("upload_id", "source_admission_id")
+            return typed_staging(self.kept.join(colliding, ["upload_id", "source_admission_id"], "left_anti"))
         failed = self.collisions.select("upload_id").distinct()
         return typed_staging(self.kept.join(failed, "upload_id", "left_anti"))
 
+    def collided_rows(self) -> DataFrame:
+        """Kept rows whose business key another kept row of the same upload shares."""
+        colliding = self.collisions.select("upload_id", "source_admission_id")
+        return self.kept.join(colliding, ["upload_id", "source_admission_id"], "left_semi").select(
+            "upload_id", "row_no", "source_admission_id"
+        )
+
     def audit(self) -> DataFrame:
         """Per upload: raw, duplicate, rejected, consolidated, kept and staged row counts."""
         raw = self.rows.groupBy("upload_id").agg(F.count(F.lit(1)).alias("raw_rows"))
@@ -259,13 +282,16 @@ class UploadCleaning:
             F.max("columns_ok").alias("columns_ok"),
         )
         kept = self.kept.groupBy("upload_id").agg(F.count(F.lit(1)).alias("kept"))
-        collided = self.collisions.select("upload_id").distinct().withColumn("collided", F.lit(True))
+        collided = self.collisions.groupBy("upload_id").agg(F.sum("rows").alias("collided_rows"))
         joined = raw.join(groups, "upload_id", "left").join(kept, "upload_id", "left").join(collided, "upload_id", "left")
         ok = F.coalesce(F.col("columns_ok"), F.lit(False))
         groups_n = F.coalesce(F.col("groups"), F.lit(0))
         rejected = F.when(ok, F.col("rejected_groups")).otherwise(F.lit(0))
         kept_n = F.when(ok, F.coalesce(F.col("kept"), F.lit(0))).otherwise(F.lit(0))
-        staged = F.when(F.col("collided").isNull(), kept_n).otherwise(F.lit(0))
+        if self.on_conflict == "quarantine":
+            staged = kept_n - F.when(ok, F.coalesce(F.col("collided_rows"), F.lit(0))).otherwise(F.lit(0))
+        else:
+            staged = F.when(F.col("collided_rows").isNull(), kept_n).otherwise(F.lit(0))
         return joined.select(
             F.col("upload_id").cast("bigint").alias("upload_id"),
             F.col("raw_rows").cast("bigint").alias("raw_rows"),

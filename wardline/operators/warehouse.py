@@ -47,11 +47,17 @@ def assign_ids(new_rows: DataFrame, hash_col: str, base: Column, id_col: str) ->
     return ranked.withColumn(id_col, (base + F.col("_rank")).cast("bigint")).drop("_rank")
 
 
-def dimension_keys(dim: DataFrame, id_col: str, name_col: str) -> DataFrame:
-    """One row per match key of a dimension: the key, its smallest id and that member's name."""
+def dimension_keys(dim: DataFrame, id_col: str, name_col: str, wanted: DataFrame | None = None) -> DataFrame:
+    """One row per match key of a dimension: the key, its smallest id and that member's name.
+
+    With `wanted` (a match_key column), only those keys are kept before grouping: a load then
+    works on the members its upload names, not on the whole dimension.
+    """
     keyed = dim.where(F.col(name_col).isNotNull()).select(
         match_key(F.col(name_col)).alias("match_key"), F.col(id_col), F.col(name_col)
     )
+    if wanted is not None:
+        keyed = keyed.join(wanted.select("match_key").where(F.col("match_key").isNotNull()).distinct(), "match_key", "left_semi")
     return keyed.groupBy("match_key").agg(
         F.min(id_col).alias(id_col), F.min_by(F.col(name_col), F.col(id_col)).alias(name_col)
     )
@@ -179,8 +185,10 @@ def upsert_patients(staged: DataFrame, patients: DataFrame) -> DataFrame:
     the next id by the hash of its lower-cased key ('new').
     """
     winners = latest_patient_records(staged)
-    known = patients.where(F.col("patient_source_id").isNotNull()).select(
-        match_key(F.col("patient_source_id")).alias("match_key"),
+    known = patients.where(F.col("patient_source_id").isNotNull()).withColumn(
+        "match_key", match_key(F.col("patient_source_id"))
+    ).join(winners.select("match_key"), "match_key", "left_semi").select(
+        "match_key",
         "patient_id", F.col("patient_source_id").alias("known_source_id"),
         F.col("patient_name").alias("old_name"), F.col("gender").alias("old_gender"),
         F.col("blood_type").alias("old_blood_type"),
@@ -227,11 +235,14 @@ def resolve_keys(staged: DataFrame, patients: DataFrame, doctors: DataFrame, hos
         "_hk": F.when(non_blank(F.col("hospital")), match_key(F.col("hospital"))),
         "_ik": F.when(non_blank(F.col("insurance_provider")), match_key(F.col("insurance_provider"))),
     })
+    def wanted(key_col: str) -> DataFrame:
+        return frame.select(F.col(key_col).alias("match_key"))
+
     lookups = [
-        ("_pk", dimension_keys(patients, "patient_id", "patient_source_id"), "patient_id"),
-        ("_dk", dimension_keys(doctors, "doctor_id", "doctor_name"), "doctor_id"),
-        ("_hk", dimension_keys(hospitals, "hospital_id", "hospital_name"), "hospital_id"),
-        ("_ik", dimension_keys(insurers, "insurance_id", "insurance_provider"), "insurance_id"),
+        ("_pk", dimension_keys(patients, "patient_id", "patient_source_id", wanted("_pk")), "patient_id"),
+        ("_dk", dimension_keys(doctors, "doctor_id", "doctor_name", wanted("_dk")), "doctor_id"),
+        ("_hk", dimension_keys(hospitals, "hospital_id", "hospital_name", wanted("_hk")), "hospital_id"),
+        ("_ik", dimension_keys(insurers, "insurance_id", "insurance_provider", wanted("_ik")), "insurance_id"),
     ]
     for key_col, keys, id_col in lookups:
         frame = frame.join(keys.select(F.col("match_key").alias(key_col), F.col(id_col).alias(f"_{id_col}")), key_col, "left")

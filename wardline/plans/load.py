@@ -56,15 +56,31 @@ def _staging_stats(staging: DataFrame, facts: DataFrame) -> dict[str, int]:
     return {"staged": int(row["staged"]), "undated": int(row["undated"]), "already": int(row["already"])}
 
 
-def _first_problem(staging: DataFrame, hospitals: DataFrame) -> str:
-    """Why the upload cannot load, or '' (coordinate conflicts and width violations, one job)."""
-    conflicts = ops.coordinate_conflicts(staging, hospitals).select(F.lit("new hospital with several positions").alias("reason"))
+def _first_problem(staging: DataFrame, hospitals: DataFrame, coordinate_policy: str = "error") -> str:
+    """Why the upload cannot load, or '' (coordinate conflicts and width violations, one job).
+
+    With coordinate_policy 'resolve' a new hospital reported at several positions takes the
+    least (latitude, longitude) pair instead of failing the load.
+    """
     widths = quality.check_widths(staging).select(F.lit("value too wide for its column").alias("reason"))
-    found = conflicts.unionByName(widths).limit(1).collect()
+    problems = widths
+    if coordinate_policy == "error":
+        conflicts = ops.coordinate_conflicts(staging, hospitals).select(F.lit("new hospital with several positions").alias("reason"))
+        problems = conflicts.unionByName(widths)
+    found = problems.limit(1).collect()
     return found[0]["reason"] if found else ""
 
 
-def load_upload(store: WarehouseStore, staged: DataFrame, upload_id: int, count_before: bool = False) -> LoadResult:
+def record_failure(store: WarehouseStore, load_id: int, upload_id: int, reason: str, staged_rows: int,
+                   rows_before: dict[str, int] | None = None) -> LoadResult:
+    """Record a failed load attempt; it publishes nothing."""
+    store.record({"load_id": load_id, "upload_id": upload_id, "succeeded": False, "reason": reason,
+                  "staged_rows": staged_rows, "inserted_facts": 0, "already_loaded": 0, "undated": 0})
+    return LoadResult(load_id, upload_id, False, reason, staged_rows=staged_rows, rows_before=rows_before or {})
+
+
+def load_upload(store: WarehouseStore, staged: DataFrame, upload_id: int, count_before: bool = False,
+                coordinate_policy: str = "error") -> LoadResult:
     """Load one upload's staged rows (staging columns plus billing_value) as a single unit."""
     store.new_attempt()
     load_id = store.next_load_id()
@@ -73,11 +89,9 @@ def load_upload(store: WarehouseStore, staged: DataFrame, upload_id: int, count_
     rows_before = {name: _count(current.table(name)) for name in TABLE_SCHEMAS} if count_before else {}
     stats = _staging_stats(staging, current.admissions)
 
-    reason = "no staged rows" if stats["staged"] == 0 else _first_problem(staging, current.hospitals)
+    reason = "no staged rows" if stats["staged"] == 0 else _first_problem(staging, current.hospitals, coordinate_policy)
     if reason:
-        store.record({"load_id": load_id, "upload_id": upload_id, "succeeded": False, "reason": reason,
-                      "staged_rows": stats["staged"], "inserted_facts": 0, "already_loaded": 0, "undated": 0})
-        return LoadResult(load_id, upload_id, False, reason, staged_rows=stats["staged"], rows_before=rows_before)
+        return record_failure(store, load_id, upload_id, reason, stats["staged"], rows_before)
 
     # Compute every change against the visible warehouse; the writes stay invisible until recorded.
     doctors = store.write_delta("doctors", load_id, ops.new_doctors(staging, current.doctors))
@@ -208,9 +222,19 @@ def backfill(spark: SparkSession, folder: str) -> WarehouseStore:
     inputs = Inputs(spark, folder)
     store, work = new_store(spark, inputs, "backfill")
     staged_all = cleaned_uploads(inputs, f"{work}/cleaned")
-    upload_ids = [row[0] for row in inputs.upload_batches.select("upload_id").orderBy("upload_id").collect()]
-    for upload_id in upload_ids:
-        load_upload(store, staged_all.where(F.col("upload_id") == upload_id), upload_id)
+    # One aggregate gives every upload's staged row count; an upload that stages nothing fails
+    # without a staging pass of its own.
+    staged_counts = staged_all.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n"))
+    uploads = (
+        inputs.upload_batches.select("upload_id").join(staged_counts, "upload_id", "left")
+        .select("upload_id", F.coalesce("n", F.lit(0)).alias("n")).orderBy("upload_id").collect()
+    )
+    for upload_id, staged_rows in uploads:
+        if staged_rows == 0:
+            store.new_attempt()
+            record_failure(store, store.next_load_id(), upload_id, "no staged rows", 0)
+        else:
+            load_upload(store, staged_all.where(F.col("upload_id") == upload_id), upload_id)
     return store
 
 

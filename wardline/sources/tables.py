@@ -17,10 +17,13 @@ def spread(frame: DataFrame) -> DataFrame:
     written as one row group would otherwise be cleaned by a single task, so it is dealt
     round-robin to every core first. Only the plan is inspected; no job runs.
     """
-    target = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= target:
+    try:
+        target = frame.sparkSession.sparkContext.defaultParallelism
+        splits = frame.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the input as it is split.
         return frame
-    return frame.repartition(target)
+    return frame if splits >= target else frame.repartition(target)
 
 
 # Tables that grow with the data; the others are small catalogs or per-file lists.
