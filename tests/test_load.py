@@ -13,7 +13,7 @@ from wardline.operators import quality
 from wardline.plans.load import load_upload
 from wardline.plans.store import TABLE_SCHEMAS, WarehouseStore
 from wardline.schema import (
-    ADMISSIONS_SCHEMA, DOCTORS_SCHEMA, HOSPITALS_SCHEMA, INSURERS_SCHEMA, PATIENTS_SCHEMA,
+    ADMISSIONS_SCHEMA, DOCTORS_SCHEMA, INSURERS_SCHEMA, PATIENTS_SCHEMA,
 )
 
 
@@ -143,3 +143,16 @@ def test_resolve_policy_takes_the_least_position(spark):
     assert result.succeeded and result.inserted_facts == 2
     hospital = store.table("hospitals").where("hospital_id > 0").first()
     assert str(hospital["hospital_latitude"]) == "40.500000"
+
+
+def test_backfill_resumes_where_it_stopped(spark, sf0001):
+    from wardline.plans.load import backfill, facts_with_attributes, load_all_uploads
+
+    root = tempfile.mkdtemp(prefix="backfill-") + "/run"
+    first = backfill(spark, sf0001, root)
+    audit_rows = first.audit_log().count()
+    again = backfill(spark, sf0001, root)
+    assert again.audit_log().count() == audit_rows
+    resumed = facts_with_attributes(again)
+    fresh = load_all_uploads(spark, sf0001)
+    assert resumed.exceptAll(fresh).count() == 0 and fresh.exceptAll(resumed).count() == 0

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from wardline.functions import parsing
 from wardline.functions.text import match_key, non_blank
-from wardline.operators.warehouse import dimension_keys
 from wardline.schema import TEXT_WIDTHS, UNKNOWN_ID
 
 # (table, column, compared case-insensitively) for every primary and unique key.

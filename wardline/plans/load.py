@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -213,15 +214,37 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return load_warehouse_on(spark, folder, first_upload_id(Inputs(spark, folder)))
 
 
-def backfill(spark: SparkSession, folder: str) -> WarehouseStore:
+def _existing(read) -> DataFrame | None:
+    """The DataFrame `read` returns, or None when its folder does not exist yet."""
+    try:
+        frame = read()
+        frame.columns
+        return frame
+    except AnalysisException:
+        return None
+
+
+def backfill(spark: SparkSession, folder: str, root: str | None = None) -> WarehouseStore:
     """Load every upload in upload_id order, each onto the warehouse the earlier ones left.
 
     Cleaning runs once for all uploads; the loads then run one after another, each reading
-    only its own upload's staging rows and writing only what it adds.
+    only its own upload's staging rows and writing only what it adds. With `root` naming the
+    folder of an earlier, interrupted backfill, its store and cleaned rows are reused and
+    uploads already recorded are skipped, so a restarted job continues where it stopped.
+    A load cut short before its audit row is simply attempted again.
     """
     inputs = Inputs(spark, folder)
-    store, work = new_store(spark, inputs, "backfill")
-    staged_all = cleaned_uploads(inputs, f"{work}/cleaned")
+    root = root or fresh_work_dir(spark, "backfill")
+    store = WarehouseStore(spark, f"{root}/warehouse", base_tables(inputs))
+    audit = _existing(store.audit_log)
+    if audit is None:
+        store = WarehouseStore.create(spark, f"{root}/warehouse", base_tables(inputs))
+        done: set[int] = set()
+    else:
+        done = {r[0] for r in audit.where(F.col("upload_id").isNotNull()).select("upload_id").distinct().collect()}
+    # Cleaning is deterministic, so a restarted backfill cleans again into a folder of its own
+    # rather than trusting a write that may have been cut short.
+    staged_all = cleaned_uploads(inputs, f"{root}/cleaned-{store.attempt}")
     # One aggregate gives every upload's staged row count; an upload that stages nothing fails
     # without a staging pass of its own.
     staged_counts = staged_all.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n"))
@@ -229,12 +252,25 @@ def backfill(spark: SparkSession, folder: str) -> WarehouseStore:
         inputs.upload_batches.select("upload_id").join(staged_counts, "upload_id", "left")
         .select("upload_id", F.coalesce("n", F.lit(0)).alias("n")).orderBy("upload_id").collect()
     )
+    pending: list[dict] = []
     for upload_id, staged_rows in uploads:
+        if upload_id in done:
+            continue
         if staged_rows == 0:
+            # Failed attempts change no table, so consecutive ones are recorded in one write,
+            # still one audit row per upload and in upload_id order.
             store.new_attempt()
-            record_failure(store, store.next_load_id(), upload_id, "no staged rows", 0)
-        else:
-            load_upload(store, staged_all.where(F.col("upload_id") == upload_id), upload_id)
+            load_id = (pending[-1]["load_id"] if pending else store.next_load_id() - 1) + 1
+            pending.append({"load_id": load_id, "attempt": store.attempt, "upload_id": upload_id, "succeeded": False,
+                            "reason": "no staged rows", "staged_rows": 0, "inserted_facts": 0, "already_loaded": 0,
+                            "undated": 0})
+            continue
+        if pending:
+            store.record_many(pending)
+            pending = []
+        load_upload(store, staged_all.where(F.col("upload_id") == upload_id), upload_id)
+    if pending:
+        store.record_many(pending)
     return store
 
 
