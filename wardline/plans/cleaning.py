@@ -7,7 +7,6 @@ return what they wrote.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,15 +177,11 @@ def clean_uploads(rows: DataFrame, layout: DataFrame, out_dir: str) -> DataFrame
     Uploads with a bad header or colliding keys stage nothing. Files are sorted by upload_id
     within each task, so a reader of one upload skips most row groups by their statistics.
     """
-    # Both outputs start from the same cleaned rows; keep them for the second write instead of
-    # parsing every cell twice (a lost block is recomputed from its lineage).
-    cleaned = ops.clean_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        plan = ops.UploadCleaning(rows, layout, cleaned=cleaned)
-        plan.rejects().sortWithinPartitions("upload_id", "row_no").write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-        plan.staged().sortWithinPartitions("upload_id").write.mode("errorifexists").parquet(f"{out_dir}/staging")
-    finally:
-        cleaned.unpersist()
+    # Each write re-runs the scan and the cell parsing: that work is fully parallel, and keeping
+    # the cleaned rows instead would hold a copy of the whole input on executor storage.
+    plan = ops.UploadCleaning(rows, layout)
+    plan.rejects().sortWithinPartitions("upload_id", "row_no").write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    plan.staged().sortWithinPartitions("upload_id").write.mode("errorifexists").parquet(f"{out_dir}/staging")
     return rows.sparkSession.read.schema(STAGING_SCHEMA).parquet(f"{out_dir}/staging")
 
 
