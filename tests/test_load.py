@@ -156,3 +156,16 @@ def test_backfill_resumes_where_it_stopped(spark, sf0001):
     resumed = facts_with_attributes(again)
     fresh = load_all_uploads(spark, sf0001)
     assert resumed.exceptAll(fresh).count() == 0 and fresh.exceptAll(resumed).count() == 0
+
+
+def test_compaction_keeps_the_visible_tables(spark, store):
+    load_upload(store, staged_of(spark, [row(), row(room_number="5")], 1), 1)
+    load_upload(store, staged_of(spark, [row(name="Zed Roe", room_number="6")], 2), 2)
+    compacted = store.compact(tempfile.mkdtemp(prefix="compact-") + "/c")
+    for name in TABLE_SCHEMAS:
+        before, after = store.table(name), compacted.table(name)
+        assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+    result = load_upload(compacted, staged_of(spark, [row(room_number="7")], 3), 3)
+    assert result.succeeded and result.inserted_facts == 1 and result.already_loaded == 0
+    ids = [r["admission_id"] for r in compacted.table("admissions").collect()]
+    assert len(ids) == len(set(ids)) == 4
