@@ -127,3 +127,16 @@ def test_quarantine_policy_holds_back_only_colliding_rows(spark):
     assert [r["room_number"] for r in plan.staged().collect()] == ["3"]
     assert sorted(r["row_no"] for r in plan.collided_rows().collect()) == [1, 2]
     assert plan.audit().first()["staged_rows"] == 1
+
+
+def test_cleaning_job_writes_quarantine_and_staging(spark):
+    import tempfile
+
+    from wardline.plans.cleaning import clean_uploads
+
+    rows, batches = make_upload(spark, {1: [row(), row(medication="NA", room_number="2")], 2: [row(), row(medication="X")]})
+    out = tempfile.mkdtemp(prefix="clean-job-") + "/run"
+    staged = clean_uploads(rows, ops.header_layout(batches), out)
+    assert [r["upload_id"] for r in staged.collect()] == [1]
+    quarantine = spark.read.parquet(f"{out}/quarantine").collect()
+    assert [(r["upload_id"], r["row_no"], r["null_columns"]) for r in quarantine] == [(1, 2, ["medication"])]
