@@ -212,10 +212,12 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     kept = [c for c in documents.columns if c not in ("text", "token_ids", "n_tokens", "round_trip")]
     frame = documents.select(*kept, "text")
 
+    space, none = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("text").cast(pa.large_string())
-            spaced = pc.if_else(pc.greater(pc.binary_length(column), 0), pc.binary_join_element_wise(" ", column, "", null_handling="skip"), column)
+            spaced = pc.if_else(pc.greater(pc.binary_length(column), 0), pc.binary_join_element_wise(space, column, none, null_handling="skip"), column)
             missing = column.is_null()
             for raw in slices(spaced, SLICE):
                 n = len(raw)
