@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,33 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+PRUNED_JOINS = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64g",
+}
+
+
+@contextmanager
+def pruned_joins(spark: SparkSession) -> Iterator[None]:
+    """Within this block, joins drop rows by a Bloom filter of the smaller table's keys before they are shuffled.
+
+    Spark does so by itself only for very large scans. The filter has a fixed greatest size; when a
+    table has too many keys for it, fewer rows are dropped early and the join drops the rest.
+    """
+    before = {key: spark.conf.get(key, None) for key in PRUNED_JOINS}
+    try:
+        for key, value in PRUNED_JOINS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def split_of(doc_id: Column, parts: int) -> Column:
     """crc32 of the id's decimal text modulo `parts`: a stable split that ignores content."""
     return F.crc32(doc_id.cast("string").cast("binary")) % parts

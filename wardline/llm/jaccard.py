@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.common import read_table, written
+from wardline.llm.common import pruned_joins, read_table, written
 from wardline.llm.graph import components, roots
 from wardline.llm.words import LOW_BITS, LOWER, Texts, keyed, mix, shingles, slices, spans
 
@@ -200,10 +200,12 @@ def near_duplicates(documents: DataFrame, size: int = 5, least: Fraction = Fract
     sized = written(pools.groupBy("pool").agg(blocks.alias("blocks")), "jaccard-blocks")
     dealt = pools.join(sized, "pool").withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
     dealt = written(dealt.select(F.col("node").alias("doc_id"), "set", "pool", "block", "blocks"), "jaccard-dealt")
-    pairs = rows.join(dealt, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = rows.join(dealt.where("blocks > 0"), "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = pairs.select("pool", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", F.col("doc_id").alias("node"), "set", "text")
     links = pairs.groupBy("pool", "i", "j").applyInArrow(_pool_links(size, least), "a long, b long")
 
+    with pruned_joins(documents.sparkSession):  # most texts are in no pool and needn't be shuffled
+        links = written(links, "jaccard-links")
     classes = components(links).select("node", "component")
     known = written(nodes.join(classes, "node", "left").select("set", F.coalesce("component", "node").alias("component_id")), "jaccard-classes")
     return sets.join(known, "set", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
