@@ -26,7 +26,7 @@ OWN = 512  # symbols of single words; the first is the end of a text
 ENDINGS = 512
 SYMBOLS = OWN + ENDINGS
 END = -1  # key of the end token
-LOOKED_UP = 500_000  # words whose counts every task holds; the others' counts are joined
+LOOKED_UP = 200_000  # at most so many words whose counts every task holds; the others' counts are joined
 SMOOTH = 0.1
 
 
@@ -73,9 +73,14 @@ def count_words(training: DataFrame) -> Counts:
     tokens, words = np.zeros(ENDINGS, np.int64), np.zeros(ENDINGS, np.int64)
     tokens[sums["ending"]], words[sums["ending"]] = sums["n"], sums["words"]
     total, distinct = int(tokens.sum()), int(words.sum())
-    top = table.orderBy(F.desc("n"), "word").limit(LOOKED_UP).toPandas()
+    # Take whole bins of similar counts, the highest first, while they hold few enough words.
+    level = F.floor(F.log2("n") * 8).cast("int")
+    levels = sorted(table.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True)
+    least = next((r.level + 1 for r, sum_ in zip(levels, np.cumsum([r.words for r in levels]), strict=True) if sum_ > LOOKED_UP), 0)
+    top = table.where(level >= least).toPandas()
     key, amount, ending = (top[c].to_numpy(dtype=np.int64) for c in ("word", "n", "ending"))
-    own = np.concatenate([[END], key[key != END][: OWN - 1]])
+    often = key[np.lexsort((key, -amount))]
+    own = np.concatenate([[END], often[often != END][: OWN - 1]])
     single = np.isin(key, own)
     np.subtract.at(tokens, ending[single], amount[single])
     np.subtract.at(words, ending[single], 1)
