@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.common import read_table, written
-from wardline.llm.words import LOWER, Texts, shingles, slices, spans
+from wardline.llm.words import LOWER, Texts, mix, shingles, slices, spans
 
 SEED = 5
 WINDOW = 8
@@ -25,7 +25,10 @@ GAP_COST = 0.1
 
 
 def seeds(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, word position and hash of the seeds: in every WINDOW neighbouring runs, the one with the least hash."""
+    """Text, word position and hash of the seeds: in every WINDOW neighbouring runs, the one with the least hash.
+
+    A seed that a text repeats gets another hash each time, so repetitive texts match turn by turn.
+    """
     words = spans(texts, fold=LOWER)
     at, key = shingles(words, SEED)
     text, n = words.text[at], len(at)
@@ -41,8 +44,12 @@ def seeds(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         best[i[less]], where[i[less]] = key[i[less] + step], i[less] + step
     whole = (left >= WINDOW) | (np.arange(n) == np.repeat(first, size))  # a short text has one window
     chosen = np.unique(where[whole])
-    before = np.searchsorted(words.text, text[chosen])
-    return text[chosen], at[chosen] - before, key[chosen].view(np.int64)
+    text, at, key = text[chosen], at[chosen], key[chosen]
+    order = np.lexsort((key, text))
+    fresh = np.concatenate([[True], (key[order][1:] != key[order][:-1]) | (text[order][1:] != text[order][:-1])])
+    turn = np.arange(len(order)) - np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))
+    key[order] = mix(key[order] + turn.astype(np.uint64))
+    return text, at - np.searchsorted(words.text, text), key.view(np.int64)
 
 
 def chain(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
