@@ -112,6 +112,32 @@ def aligned(x: np.ndarray, y: np.ndarray) -> tuple[int, int, float]:
     return long, wide, float(same / max(long, wide))
 
 
+def close_parts(x: np.ndarray, y: np.ndarray, min_equal: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The chain if enough of it is equal, else its stretches without an edit."""
+    if aligned(x, y)[2] >= min_equal:
+        return [(x, y)]
+    dx, dy = np.diff(x), np.diff(y)
+    cuts = np.flatnonzero((dx != dy) | (dx > WINDOW)) + 1
+    return [(a, b) for a, b in zip(np.split(x, cuts), np.split(y, cuts), strict=True) if len(a) > 1]
+
+
+def adjoining(found: list[tuple], least: int) -> Iterator[tuple]:
+    """The chains of one document that reach `least` words, alone or with those they adjoin.
+
+    A passage's seeds may first occur in several documents, which splits it into chains to each.
+    """
+    group: list[tuple] = []
+    end = 0
+    for row in [*sorted(found, key=lambda r: r[1]), None]:
+        if row is None or (group and row[1] > end + WINDOW):
+            if group and end - group[0][1] >= least:
+                yield from group
+            group = []
+        if row is not None:
+            end = max(end, row[1] + row[2]) if group else row[1] + row[2]
+            group.append(row)
+
+
 def repeated_passages(documents: DataFrame, min_words: int = 50, min_equal: float = 0.6) -> DataFrame:
     """One row for each passage that a document shares with an earlier one (of smaller doc_id).
 
@@ -139,14 +165,17 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_equal: floa
     def chains(table: pa.Table) -> Iterator[tuple]:
         doc, other, x, y = (table[c].to_numpy() for c in ("doc_id", "other_id", "at", "other_at"))
         begin = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (other[1:] != other[:-1])])) if len(doc) else np.zeros(0, np.int64)
+        group: list[tuple] = []
         for s, e in zip(begin, np.append(begin[1:], len(doc)), strict=True):
-            if x[e - 1] - x[s] + SEED < least:
-                continue
-            for path in chain(x[s:e], y[s:e]):
-                px, py = x[s:e][path], y[s:e][path]
-                long, wide, equal = aligned(px, py)
-                if long >= least and wide >= least and equal >= min_equal:
-                    yield int(doc[s]), int(px[0]), long, int(other[s]), int(py[0]), wide, equal
+            if group and group[0][0] != doc[s]:
+                yield from adjoining(group, least)
+                group = []
+            if x[e - 1] - x[s] >= SEED:
+                for path in chain(x[s:e], y[s:e]):
+                    for part in close_parts(x[s:e][path], y[s:e][path], min_equal):
+                        long, wide, equal = aligned(*part)
+                        group.append((int(doc[s]), int(part[0][0]), long, int(other[s]), int(part[1][0]), wide, equal))
+        yield from adjoining(group, least)
 
     names = ["doc_id", "first_word", "n_words", "other_id", "other_first_word", "other_n_words", "equal"]
 
