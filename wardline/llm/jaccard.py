@@ -183,17 +183,32 @@ def near_duplicates(documents: DataFrame, size: int = 5, least: Fraction = Fract
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            seen = np.zeros(0, np.int64)  # copies of a text add nothing
             for texts in slices(batch.column("text")):
                 tokens, offsets = shingle_sets(texts, size)
-                which, keys = part_keys(tokens, offsets, least)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(set_keys(tokens, offsets)[which])], names=["part", "set"])
+                names = set_keys(tokens, offsets)
+                _, first = np.unique(names, return_index=True)
+                first = first[~np.isin(names[first], seen)]
+                seen = np.append(seen, names[first])
+                new = np.zeros(len(names), dtype=bool)
+                new[first] = True
+                which, keys = part_keys(tokens[np.repeat(new, np.diff(offsets))], np.concatenate([[0], np.cumsum(np.where(new, np.diff(offsets), 0))]), least)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(names[which])], names=["part", "set"])
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros((2, 0), np.int64)  # sorted rows: sets of one part stand together
+        for batch in batches:
+            part, name = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+            same = (part[1:] == part[:-1]) & (name[1:] != name[:-1])
+            last = np.stack([part[-1:], name[-1:]])
+            pairs = np.unique(np.stack([name[1:][same], name[:-1][same]]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
     sets = written(rows.mapInArrow(measure, "doc_id long, n_shingles long, set long"), "jaccard-sets")
     named = sets.where("doc_id is not null and set is not null")
     nodes = written(named.groupBy("set").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n")), "jaccard-nodes")
     parts = rows.where("doc_id is not null").mapInArrow(cut, "part long, set long")
-    shared = written(parts.groupBy("part").agg(F.min("set").alias("lead"), F.max("set").alias("other")).where("lead < other").select("part", "lead"), "jaccard-parts")
-    ties = parts.join(shared, "part").where("set <> lead").select(F.col("set").alias("a"), F.col("lead").alias("b"))
+    ties = parts.repartition("part").sortWithinPartitions("part", "set").mapInArrow(tie, "a long, b long")
     pools = written(components(ties).select(F.col("node").alias("set"), F.col("component").alias("pool")).join(nodes, "set"), "jaccard-pools")
 
     blocks = F.greatest(F.least(F.ceil(F.count("*") / BLOCK_TEXTS), F.lit(MOST_BLOCKS)), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int")
