@@ -131,3 +131,9 @@ def test_billing_text_matches_python(spark, values):
 @given(st.lists(st.text(max_size=30), min_size=1, max_size=40))
 def test_sha256_matches_hashlib(spark, values):
     assert evaluate(spark, values, keys.sha256_hex) == [hashlib.sha256(v.encode("utf-8")).hexdigest() for v in values]
+
+
+def test_numbers_end_with_their_last_digit_and_wide_ones_are_counted_exactly(spark):
+    frame = spark.createDataFrame([("12\n$", 9999999999999.99), ("12", 0.5)], "billing string, value double")
+    rows = frame.select(parsing.billing_value(F.col("billing")).alias("v"), parsing.integer_digits(F.col("value")).alias("n")).collect()
+    assert [(r.v, r.n) for r in rows] == [(None, 13), (12.0, 0)]

@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a point and digits.
-PLAIN_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
+PLAIN_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 # Day-month-two-digit-year with 1 or 2 digits of day and month.
-DAY_MONTH_YEAR = r"^(\d{1,2})-(\d{1,2})-(\d{2})$"
+DAY_MONTH_YEAR = r"^(\d{1,2})-(\d{1,2})-(\d{2})\z"
 
 
 def _plain(text: Column) -> Column:
@@ -83,4 +83,4 @@ def parse_coordinate(text: Column) -> Column:
 
 def integer_digits(value: Column) -> Column:
     """Number of digits before the decimal point of a non-zero number's absolute value."""
-    return (F.floor(F.log10(F.abs(value))) + 1).cast("int")
+    return F.length(F.regexp_extract(F.abs(value).cast("decimal(38,6)").cast("string"), r"^0*(\d*)", 1))

@@ -220,7 +220,9 @@ def _existing(read) -> DataFrame | None:
         frame = read()
         frame.columns
         return frame
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

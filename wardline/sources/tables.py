@@ -10,26 +10,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session's parallelism.
-
-    Large inputs already arrive as many file splits and pass through unchanged. A small file
-    written as one row group would otherwise be cleaned by a single task, so it is dealt
-    round-robin to every core first. Only the plan is inspected; no job runs.
-    """
-    try:
-        target = frame.sparkSession.sparkContext.defaultParallelism
-        splits = frame.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the input as it is split.
-        return frame
-    return frame if splits >= target else frame.repartition(target)
-
-
-# Tables that grow with the data; the others are small catalogs or per-file lists.
-GROWING_TABLES = frozenset({"upload_rows", "wh_admissions", "wh_patients"})
-
-
 class Inputs:
     """Lazy accessors for the tables of one data folder."""
 
@@ -38,8 +18,7 @@ class Inputs:
         self.folder = folder
 
     def table(self, name: str) -> DataFrame:
-        frame = read_table(self.spark, self.folder, name)
-        return spread(frame) if name in GROWING_TABLES else frame
+        return read_table(self.spark, self.folder, name)
 
     @property
     def upload_rows(self) -> DataFrame:
