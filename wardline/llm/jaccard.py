@@ -29,7 +29,7 @@ from wardline.llm.graph import components, roots
 from wardline.llm.words import LOW_BITS, LOWER, Texts, keyed, mix, shingles, slices, spans
 
 SPARE = 2  # parts beyond the least number, so that a few empty parts do no harm
-BLOCK_TEXTS = 128
+BLOCK_TEXTS = 512  # each text is copied once for every block of its pool
 BLOCK_SHINGLES = 1_000_000
 MOST_BLOCKS = 32
 GROUP = 16
@@ -196,12 +196,16 @@ def near_duplicates(documents: DataFrame, size: int = 5, least: Fraction = Fract
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(names[which])], names=["part", "set"])
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.zeros((2, 0), np.int64)  # sorted rows: sets of one part stand together
+        lead = np.zeros((2, 0), np.int64)  # sorted rows: sets of one part stand together, the least first
         for batch in batches:
-            part, name = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
-            same = (part[1:] == part[:-1]) & (name[1:] != name[:-1])
-            last = np.stack([part[-1:], name[-1:]])
-            pairs = np.unique(np.stack([name[1:][same], name[:-1][same]]), axis=1)
+            part, name = np.concatenate([lead, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+            if not len(part):
+                continue
+            fresh = np.concatenate([[True], part[1:] != part[:-1]])
+            least_name = name[np.maximum.accumulate(np.where(fresh, np.arange(len(part)), 0))]
+            lead = np.stack([part[-1:], least_name[-1:]])
+            same = name != least_name
+            pairs = np.unique(np.stack([name[same], least_name[same]]), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
     sets = written(rows.mapInArrow(measure, "doc_id long, n_shingles long, set long"), "jaccard-sets")
