@@ -152,7 +152,7 @@ def _pool_links(size: int, least: Fraction):
             take[rows] = True
             return tokens[np.repeat(take, count)], np.concatenate([[0], np.cumsum(count[rows])])
 
-        low, high = block.min(initial=0), block.max(initial=0)
+        low, high = block.min(), block.max()  # a group has at least one row
         first, second = np.flatnonzero(good & (block == low)), np.flatnonzero(good & (block == high))
         if not len(first) or not len(second):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
