@@ -50,8 +50,14 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-@pytest.mark.parametrize("size,least", [(3, Fraction(9, 10)), (5, Fraction(8, 10)), (2, Fraction(1, 2))])
-def test_jaccard_classes_equal_brute_force(docs, rows, size, least):
+@pytest.mark.parametrize("size,least,work", [
+    (3, Fraction(9, 10), {}),
+    (5, Fraction(8, 10), {}),
+    (5, Fraction(8, 10), {"block_texts": 3}),  # pools of several blocks
+    (5, Fraction(8, 10), {"sharers": 2}),  # parts with more sets than are compared by sketch
+    (2, Fraction(1, 2), {}),
+])
+def test_jaccard_classes_equal_brute_force(spark, docs, rows, size, least, work):
     sets = {}
     for doc_id, text, *_ in rows:
         w = words_of(text)
@@ -65,7 +71,12 @@ def test_jaccard_classes_equal_brute_force(docs, rows, size, least):
                     root[a] = root[b] = min(root[a], root[b])
         if all(root[root[i]] == root[i] for i in root):
             break
-    found = {r.doc_id: r for r in jaccard.near_duplicates(docs, size, least).collect()}
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(batch, 7)  # parts and keys go over the ends of batches
+    try:
+        found = {r.doc_id: r for r in jaccard.near_duplicates(docs, size, least, **work).collect()}
+    finally:
+        spark.conf.unset(batch)
     assert len(found) == len(rows) and found[None].component_id is None
     assert {i: found[i].component_id for i in sets} == root
     assert {i: found[i].n_shingles for i in sets} == {i: len(s) for i, s in sets.items()}
