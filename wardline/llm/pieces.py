@@ -23,7 +23,7 @@ from wardline.llm.common import read_table
 from wardline.llm.words import Texts, hashes, ragged, slices
 
 MARK = "▁"
-SLICE = 1_000_000  # bytes of text encoded at a time; the work arrays take about a hundred times as much
+SLICE = 1_000_000  # bytes of text encoded at a time; bounds the work arrays
 CACHED = 300_000  # marked words a worker remembers
 
 
