@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from wardline.operators.warehouse import unseen_admissions
 from wardline.plans import cleaning, quality, reports, warehouse
 
 
@@ -46,3 +47,19 @@ def test_windows_over_facts_are_partitioned(spark, sf0001):
 def test_cleaning_aggregates_are_hash_based(spark, sf0001):
     text = plan_text(cleaning.consolidate_ages(spark, sf0001))
     assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_facts_stay_in_place_when_an_upload_is_checked(spark, tmp_path):
+    spark.range(200_000).selectExpr("sha2(string(id), 256) AS source_admission_id").write.parquet(f"{tmp_path}/facts")
+    spark.range(199_990, 200_010).selectExpr(
+        "sha2(string(id), 256) AS source_admission_id", "date'2024-01-05' AS date_of_admission"
+    ).coalesce(1).write.parquet(f"{tmp_path}/staged")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100k")  # the upload fits, the facts don't
+    try:
+        unseen = unseen_admissions(spark.read.parquet(f"{tmp_path}/staged"), spark.read.parquet(f"{tmp_path}/facts"))
+        assert "BroadcastHashJoin LeftSemi BuildRight" in plan_text(unseen)
+        assert unseen.count() == 10
+    finally:
+        spark.conf.set(setting, before)

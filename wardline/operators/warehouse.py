@@ -250,10 +250,19 @@ def resolve_keys(staged: DataFrame, patients: DataFrame, doctors: DataFrame, hos
     return frame.drop("_pk", "_dk", "_hk", "_ik")
 
 
+def known_keys(staged: DataFrame, facts: DataFrame) -> DataFrame:
+    """Business keys of staged rows that are facts already.
+
+    The upload stands on the right, so Spark can broadcast it and leave the facts where they are.
+    """
+    keys = staged.select("source_admission_id")
+    return facts.select("source_admission_id").join(keys, "source_admission_id", "left_semi").distinct()
+
+
 def unseen_admissions(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """Staged rows with an admission date whose business key the fact table lacks (exact text)."""
     dated = staged.where(F.col("date_of_admission").isNotNull())
-    return dated.join(facts.select("source_admission_id"), "source_admission_id", "left_anti")
+    return dated.join(known_keys(dated, facts), "source_admission_id", "left_anti")
 
 
 def fact_rows(new_staged: DataFrame, fact_base: Column) -> DataFrame:

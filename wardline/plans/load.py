@@ -48,7 +48,7 @@ def _count(frame: DataFrame) -> int:
 
 def _staging_stats(staging: DataFrame, facts: DataFrame) -> dict[str, int]:
     """Staged rows, undated rows and rows whose key is already a fact, in one job."""
-    known = facts.select("source_admission_id").distinct().withColumn("_known", F.lit(True))
+    known = ops.known_keys(staging, facts).withColumn("_known", F.lit(True))
     row = staging.join(known, "source_admission_id", "left").agg(
         F.count(F.lit(1)).alias("staged"),
         F.count_if(F.col("date_of_admission").isNull()).alias("undated"),
