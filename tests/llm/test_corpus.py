@@ -11,8 +11,11 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wardline.llm import jaccard, language, mixing, pages, passages, pieces, quality, scoring, secrets, vectors
+from wardline.llm.common import written
 
 DOCS = "doc_id long, text string, lang string, source string"
 WORDS = {
@@ -137,6 +140,20 @@ def test_language_spans_and_held_out_accuracy(spark, docs):
     assert {r.lang_pred for r in language.identify(docs, language.learn(docs.limit(0))).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(unlabelled, language.learn(unlabelled)).collect()
+    assert {r.doc_id for r in kept} == {r.doc_id for r in docs.collect()} - {901, 902, 903}
+
+
+def test_preparation_handles_nulls_in_every_column(spark, docs):
+    bare = docs.select("doc_id", "text", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("source"))
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        bare = written(stage(spark, bare, ""), f"test-{name.replace(' ', '-')}")
+    kept = [r.doc_id for r in bare.collect()]
+    assert None in kept and {r.doc_id for r in docs.where("doc_id between 7 and 39").collect()} <= set(kept)
+
+
 def test_path_search_equals_brute_force():
     rng = np.random.default_rng(2)
     scores = rng.normal(size=(9, 2)).astype(np.float32) * 3

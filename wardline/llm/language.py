@@ -249,6 +249,11 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, least_score: float = 0.34) -> DataFrame:
-    """The documents whose text has a main language: no null, letterless or evenly scattered texts."""
+    """The documents whose text has a main language: no null, letterless or evenly scattered texts.
+
+    If the model knows no language, because no document is labelled, only null and letterless texts go.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     told = identify(documents, model)
     return told.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(*documents.columns)
