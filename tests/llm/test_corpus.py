@@ -228,3 +228,17 @@ def test_page_text_by_markup_and_by_difference(spark):
     a, b = pages.Page("h", "1", ["x", "p", "y"], [1, 1, 1], set()), pages.Page("h", "2", ["x", "q", "y"], [1, 1, 1], set())
     pages.difference(a, b)
     assert pages.main_text(a) == "p" and pages.main_text(b) == "q"
+
+
+@pytest.mark.parametrize("source", [
+    "<form id=f><nav>menu</nav><main>one two three</main></form>",
+    "<p>Skip</p><form id=f><nav>menu</nav><div>one two three</div></form>",
+    "<div class='site no-sidebar'><p>one two three</p></div>",
+    "<div class='layout has-header'><article>one two three</article></div>",
+    "<p>Skip</p><div class='content-sidebar'><article>one two three</article></div>",
+    "<article>one two three</article><div class=sidebar><article>teaser</article></div>",
+    "<p>one two three</p><div class=comments><article>a long comment about the text</article></div>",
+    "<article>one two three<form>Your name</form></article><form>Search</form>",
+])
+def test_layout_containers_keep_the_text(source):
+    assert pages.main_text(pages.Page("h", "1", *pages.text_lines(source), set())) == "one two three"

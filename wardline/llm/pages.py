@@ -28,14 +28,19 @@ SPACE = re.compile(r"\s+")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
-CHROME = frozenset("nav header footer aside form menu dialog".split())
+CHROME = frozenset("nav header footer aside menu dialog".split())
 CHROME_NAMES = re.compile(
     r"(?:^|[\s_\-\"'])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner\w*|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side-bar|footer\w*|header|masthead|cookies?|consent|"
     r"notices?|newsletter\w*|subscribe\w*|popup\w*|modal|share|social|related|comments?|comment-?list|replies|respond|disqus\w*)(?:$|[\s_\-\"'])",
     re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-IN_ARTICLE, PLAIN, IN_CHROME = 0, 1, 2
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:no|has|with)-\S*", re.I)  # they say what stands elsewhere on the page
+# Containers whose articles are other people's or other pages' texts.
+FOREIGN_NAMES = re.compile(r"(?:^|[\s_\-])(?:ads?|advert\w*|sponsor\w*|promo\w*|related|comments?|comment-?list|replies|respond|disqus\w*)(?:$|[\s_\-])", re.I)
+# IN_NAMED is a container that only its name marks as a menu or the like; an article may still stand in it.
+IN_ARTICLE, PLAIN, IN_FORM, IN_NAMED, IN_CHROME, NAMED_ARTICLE = range(6)
+ARTICLES = (IN_ARTICLE, NAMED_ARTICLE)
 
 
 @dataclass
@@ -81,10 +86,15 @@ def text_lines(source: str) -> tuple[list[str], list[int]]:
             named = " ".join(x.strip("\"'") for x in NAMED.findall(m[4])) if m[4] else ""
             if zone == IN_CHROME:
                 continue
-            if name in CHROME and not (name == "header" and zone == IN_ARTICLE) or (named and name not in ("html", "body") and name not in ARTICLE and CHROME_NAMES.search(named)):
+            if name in ARTICLE:
+                if zone not in ARTICLES:
+                    zone = NAMED_ARTICLE if zone == IN_NAMED and name == "article" else IN_ARTICLE
+            elif name in CHROME and not (name == "header" and zone in ARTICLES):
                 zone = IN_CHROME
-            elif name in ARTICLE:
-                zone = IN_ARTICLE
+            elif named and name not in ("html", "body") and CHROME_NAMES.search(named) and CHROME_NAMES.search(named := LAYOUT_NAMES.sub("", named)):
+                zone = IN_CHROME if FOREIGN_NAMES.search(named) else IN_NAMED
+            elif name == "form" and zone != IN_NAMED:
+                zone = IN_FORM
     held.append(source[at:])
     close()
     return lines, zones
@@ -128,9 +138,16 @@ def difference(page: Page, other: Page) -> None:
 
 
 def main_text(page: Page) -> str:
-    """The article's lines; without marked article, the lines that are neither shared nor in a menu or the like."""
-    wanted = IN_ARTICLE if IN_ARTICLE in page.zones else PLAIN
-    return " ".join(line for i, line in enumerate(page.lines) if page.zones[i] == wanted and (wanted == IN_ARTICLE or i not in page.shared))
+    """The article's lines; without marked article, the lines that are neither shared nor in a menu or the like.
+
+    Without another article, one in a container named like a menu is taken if it is longer than the text
+    elsewhere: the name may describe the layout. So is text in a form, which may wrap the whole page.
+    """
+
+    def text(*zones: int) -> str:
+        return " ".join(line for i, line in enumerate(page.lines) if page.zones[i] in zones and (page.zones[i] in ARTICLES or i not in page.shared))
+
+    return text(IN_ARTICLE) or max(text(PLAIN), text(IN_FORM), text(NAMED_ARTICLE), key=len)
 
 
 def _host(url: Column) -> Column:
