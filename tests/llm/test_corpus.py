@@ -242,3 +242,16 @@ def test_page_text_by_markup_and_by_difference(spark):
 ])
 def test_layout_containers_keep_the_text(source):
     assert pages.main_text(pages.Page("h", "1", *pages.text_lines(source), set())) == "one two three"
+
+
+def test_pages_crawled_twice_keep_their_text(spark):
+    # Made-up pages without a marked article; some were crawled twice or under two query strings.
+    page = "<body><p>Site name</p><p>{}</p><p>All rights reserved</p></body>"
+    long = lambda n: " ".join([f"own text of page {n}, which is long enough to tell it from a changed counter"] * 4)
+    made = [(1, "http://a.org/1", page.format("alone")), (2, "http://a.org/1", page.format("alone"))]
+    made += [(i, f"http://b.org/{i // 2}?from={i}", page.format(long(i // 2) + f"</p><p>{i} views")) for i in range(10, 16)]
+    found = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(made, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert len(found) == 8 and "alone" in found[1] and found[1] == found[2]
+    assert all(long(i // 2) in found[i] for i in range(10, 16))
+    parsed = [pages.Page("b.org", str(i), *pages.text_lines(source), set(), [(i, "")]) for i, _, source in made[2:]]
+    assert [pages.main_text(p) for p in pages.compared(iter(parsed))] == [f"{long(i // 2)} {i} views" for i in range(10, 16)]

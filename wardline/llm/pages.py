@@ -2,7 +2,7 @@
 
 Pages of one host share a template. Each page is laid beside the pages whose URL paths sort next to
 its own, their text lines are aligned by longest common subsequence, and the lines they share are
-template text. Lines that the markup puts inside the article stay even when shared, because pages
+template text. Copies of a page tell nothing about its template, so they are passed over. Lines that the markup puts inside the article stay even when shared, because pages
 do carry copies of one article; lines in menus, adverts and the like go even when unique.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +40,9 @@ LAYOUT_NAMES = re.compile(r"(?<!\S)(?:no|has|with)-\S*", re.I)  # they say what
 FOREIGN_NAMES = re.compile(r"(?:^|[\s_\-])(?:ads?|advert\w*|sponsor\w*|promo\w*|related|comments?|comment-?list|replies|respond|disqus\w*)(?:$|[\s_\-])", re.I)
 # IN_NAMED is a container that only its name marks as a menu or the like; an article may still stand in it.
 IN_ARTICLE, PLAIN, IN_FORM, IN_NAMED, IN_CHROME, NAMED_ARTICLE = range(6)
-ARTICLES = (IN_ARTICLE, NAMED_ARTICLE)
+ARTICLES, OPEN = (IN_ARTICLE, NAMED_ARTICLE), (PLAIN, IN_FORM)
+COPY_SHARE = 0.05  # a page with no more text of its own than this is a copy
+FLUSH = 4_000_000  # characters of text in one batch of results
 
 
 @dataclass
@@ -52,6 +54,7 @@ class Page:
     lines: list[str]
     zones: list[int]
     shared: set[int]
+    rows: list[tuple[int, str]] = field(default_factory=list)  # page_id and url of every row with these lines
 
 
 def text_lines(source: str) -> tuple[list[str], list[int]]:
@@ -122,19 +125,56 @@ def common_lines(a: list[str], b: list[str]) -> tuple[list[int], list[int]]:
     return found
 
 
-def difference(page: Page, other: Page) -> None:
-    """Mark the lines outside the articles that two pages of one host share.
+def difference(page: Page, other: Page) -> bool:
+    """Mark the lines outside the articles that two pages of one host share; False, and no marks, for copies.
 
-    Only lines whose zone leaves open what they are get compared: the markup settles the others.
+    Only lines whose zone leaves open what they are get compared: the markup settles the others. Pages are
+    copies if one has next to no such text of its own; beside a marked article, though, all of it is template.
     """
-    if page.host != other.host:
-        return
-    mine, theirs = ([i for i, z in enumerate(p.zones) if z == PLAIN] for p in (page, other))
-    if not mine or not theirs:
-        return
+    mine, theirs = ([i for i, z in enumerate(p.zones) if z in OPEN] for p in (page, other))
     a, b = common_lines([page.lines[i] for i in mine], [other.lines[i] for i in theirs])
-    page.shared.update(mine[i] for i in a)
-    other.shared.update(theirs[i] for i in b)
+    a, b = [mine[i] for i in a], [theirs[i] for i in b]
+    if IN_ARTICLE not in page.zones and IN_ARTICLE not in other.zones:
+        for p, open_lines, both in ((page, mine, a), (other, theirs, b)):
+            size = lambda lines: sum(len(p.lines[i]) for i in lines)
+            if size(open_lines) - size(both) <= COPY_SHARE * size(open_lines):
+                return False
+    page.shared.update(a)
+    other.shared.update(b)
+    return True
+
+
+def compared(pages: Iterator[Page]) -> Iterator[Page]:
+    """The pages, given in URL order, each compared with the nearest ones before and after it that aren't copies of it.
+
+    A run of copies waits for the page that follows; equal pages wait as one.
+    """
+    before: Page | None = None
+    run: list[Page] = []
+    for page in pages:
+        if (run or before) and (run[-1] if run else before).host != page.host:
+            yield from run
+            before, run = None, []
+        if IN_ARTICLE in page.zones:  # needs no comparison itself
+            for p in run:
+                difference(p, page)
+            yield from run
+            yield page
+            before, run = page, []
+        elif not any(z in OPEN for z in page.zones):
+            yield page
+        elif run and (run[-1].lines, run[-1].zones) == (page.lines, page.zones):
+            run[-1].rows += page.rows
+        elif run and difference(run[-1], page):
+            for p in run[:-1]:
+                difference(p, page)
+            yield from run
+            before, run = run[-1], [page]
+        else:
+            if before:
+                difference(before, page)
+            run.append(page)
+    yield from run
 
 
 def main_text(page: Page) -> str:
@@ -163,15 +203,16 @@ def extract(pages: DataFrame) -> DataFrame:
 
     Pages are range-partitioned by host and path, so a large host spreads over many tasks and the
     neighbours in URL order meet in one. A page whose neighbour lies in the next partition is
-    compared with its other neighbour. Rows with equal URLs are neighbours like any others; other
-    columns are ignored.
+    compared with its other neighbour. A page that was crawled twice is compared with other pages, not
+    with its copy; a page without others keeps all lines that the markup leaves open. Other columns
+    are ignored.
     """
     rows = pages.select("page_id", "url", "html", F.coalesce(_host("url"), F.lit("")).alias("host"), F.coalesce(_path("url"), F.lit("")).alias("path"))
     near = rows.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: tuple[int, str, Page] | None = None
         done: list[tuple[int, str, str]] = []
+        size = 0
 
         def flush() -> pa.RecordBatch:
             texts = [t for _, _, t in done]
@@ -179,17 +220,20 @@ def extract(pages: DataFrame) -> DataFrame:
             done.clear()
             return pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text", "n_chars"])
 
-        for batch in batches:
-            for page_id, url, source, host, path in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                page = Page(host, path, *text_lines(source or ""), set())
-                if waiting:
-                    difference(waiting[2], page)
-                    done.append((waiting[0], waiting[1], main_text(waiting[2])))
-                waiting = (page_id, url, page)
-            yield flush()
-        if waiting:
-            done.append((waiting[0], waiting[1], main_text(waiting[2])))
-            yield flush()
+        parsed = (
+            Page(host, path, *text_lines(source or ""), set(), [(page_id, url)])
+            for batch in batches
+            for page_id, url, source, host, path in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+        )
+        for page in compared(parsed):
+            text = main_text(page)
+            for page_id, url in page.rows:
+                done.append((page_id, url, text))
+                size += len(text) + 100
+                if size > FLUSH:
+                    yield flush()
+                    size = 0
+        yield flush()
 
     return near.mapInArrow(run, "page_id long, url string, text string, n_chars long")
 
