@@ -117,6 +117,18 @@ def test_passages_found_between_documents(spark):
     assert all(abs((r.first_word - r.other_first_word) - {2: 10 - 80, 3: -80}[r.doc_id]) == 0 for r in found)
 
 
+@pytest.mark.parametrize("first,gap,second", [(200, 400, 60), (1000, 2000, 300), (60, 400, 200)])
+def test_passages_found_on_both_sides_of_a_gap(spark, first, gap, second):
+    rng = random.Random(5)
+    fresh = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    header, footer = fresh(first), fresh(second)
+    made = [(i, f"{header} {fresh(gap)} {footer}") for i in (1, 2)]
+    found = sorted((r.first_word, r.n_words) for r in passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect())
+    assert len(found) == 2
+    for (at, n), begin, size in zip(found, (0, first + gap), (first, second)):
+        assert begin <= at <= begin + 7 and begin + size - 7 <= at + n <= begin + size
+
+
 def test_quality_counts_and_verdict(spark, docs):
     text = "Alpha beta gamma delta.\nAlpha beta gamma delta.\n\n# x | y"
     stats = quality.text_stats(next(quality.slices(quality.pa.array([text, "", None]))))

@@ -53,7 +53,9 @@ def seeds(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def chain(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
-    """The best chain of each start: indexes of matches that rise in both documents; x must be sorted.
+    """The best chain of each start, and those that follow it: indexes of matches that rise in both documents.
+
+    x must be sorted. Behind a gap that costs more than what follows gains, a chain of its own begins.
 
     A chain scores SEED a match, at most the words it moves on, less GAP_COST for every word passed
     in either document. Linear costs split into a part of each end, so the best predecessor of a
@@ -65,7 +67,6 @@ def chain(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
     size = max(rank, default=0)
     tree: list[tuple[float, int]] = [(-1e18, -1)] * (size + 1)
     score, before, root = [0.0] * n, [-1] * n, list(range(n))
-    best: dict[int, int] = {}
     i = 0
     while i < n:
         end = i
@@ -81,8 +82,6 @@ def chain(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
             gained = most[0] - GAP_COST * (xs[k] + ys[k]) + SEED
             if most[1] >= 0 and gained > SEED:
                 score[k], before[k], root[k] = gained, most[1], root[most[1]]
-            if root[k] not in best or score[k] > score[best[root[k]]]:
-                best[root[k]] = k
         for k in range(i, end):  # only now, so that equal x don't follow each other
             at, entry = rank[k], (score[k] + GAP_COST * (xs[k] + ys[k]), k)
             while at <= size:
@@ -90,13 +89,21 @@ def chain(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
                     tree[at] = entry
                 at += at & -at
         i = end
-    found = []
-    for k in best.values():
-        path = []
-        while k >= 0:
+    ends, top = [], dict.fromkeys(root, 0.0)
+    for k in range(n - 1, -1, -1):  # an end is a match that no later one of its start outdoes
+        if score[k] >= top[root[k]]:
+            top[root[k]] = score[k]
+            ends.append(k)
+    found: list[list[int]] = []
+    passed: dict[int, int] = {}
+    for k in reversed(ends):
+        start, path = passed.get(root[k], -1), []
+        passed[root[k]] = xs[k]
+        while k >= 0 and xs[k] > start:
             path.append(k)
             k = before[k]
-        found.append(path[::-1])
+        if len(path) > 1 or (path and start < 0):
+            found.append(path[::-1])
     return found
 
 
@@ -113,12 +120,14 @@ def aligned(x: np.ndarray, y: np.ndarray) -> tuple[int, int, float]:
 
 
 def close_parts(x: np.ndarray, y: np.ndarray, min_equal: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The chain if enough of it is equal, else its stretches without an edit."""
+    """The chain if enough of it is equal, else its parts between wide gaps, else its stretches without an edit."""
     if aligned(x, y)[2] >= min_equal:
         return [(x, y)]
     dx, dy = np.diff(x), np.diff(y)
-    cuts = np.flatnonzero((dx != dy) | (dx > WINDOW)) + 1
-    return [(a, b) for a, b in zip(np.split(x, cuts), np.split(y, cuts), strict=True) if len(a) > 1]
+    wide = GAP_COST * (dx + dy) > SEED
+    cuts = np.flatnonzero(wide if wide.any() else (dx != dy) | (dx > WINDOW)) + 1
+    parts = [(a, b) for a, b in zip(np.split(x, cuts), np.split(y, cuts), strict=True) if len(a) > 1]
+    return [p for part in parts for p in close_parts(*part, min_equal)] if wide.any() else parts
 
 
 def adjoining(found: list[tuple], least: int) -> Iterator[tuple]:
