@@ -129,6 +129,16 @@ def test_passages_found_on_both_sides_of_a_gap(spark, first, gap, second):
         assert begin <= at <= begin + 7 and begin + size - 7 <= at + n <= begin + size
 
 
+def test_every_copy_of_a_passage_found(spark):
+    rng = random.Random(6)
+    fresh = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    shared, twice = fresh(60), fresh(70)
+    made = [(1, f"{twice} {shared} {twice}"), (2, f"{shared} {fresh(100)} {shared} {fresh(40)} {shared}"), (3, f"{twice} {fresh(150)} {twice}")]
+    found = passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_word // 10 * 10) for r in found) == [(2, 0), (2, 160), (2, 260), (3, 0), (3, 220)]
+    assert all(r.n_words >= 46 for r in found)
+
+
 def test_quality_counts_and_verdict(spark, docs):
     text = "Alpha beta gamma delta.\nAlpha beta gamma delta.\n\n# x | y"
     stats = quality.text_stats(next(quality.slices(quality.pa.array([text, "", None]))))

@@ -24,16 +24,18 @@ WINDOW = 8
 GAP_COST = 0.1
 
 
-def seeds(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, word position and hash of the seeds: in every WINDOW neighbouring runs, the one with the least hash.
+def seeds(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, word position, hash and `again` of the seeds: in every WINDOW neighbouring runs, the one with the least hash.
 
-    A seed that a text repeats gets another hash each time, so repetitive texts match turn by turn.
+    A seed that a text repeats gets another hash each time, so repetitive texts match turn by turn. Each
+    repeat is also given once more with the hash of the first turn and `again` set, for texts that
+    hold the passage less often.
     """
     words = spans(texts, fold=LOWER)
     at, key = shingles(words, SEED)
     text, n = words.text[at], len(at)
     if not n:
-        return text, at, key.view(np.int64)
+        return text, at, key.view(np.int64), np.zeros(0, bool)
     first = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
     size = np.diff(np.append(first, n))
     left = np.repeat(first + size, size) - np.arange(n)  # runs from here to the text's end
@@ -48,8 +50,12 @@ def seeds(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.lexsort((key, text))
     fresh = np.concatenate([[True], (key[order][1:] != key[order][:-1]) | (text[order][1:] != text[order][:-1])])
     turn = np.arange(len(order)) - np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))
+    repeat = order[turn > 0]
+    key = np.concatenate([key, mix(key[repeat])])
     key[order] = mix(key[order] + turn.astype(np.uint64))
-    return text, at - np.searchsorted(words.text, text), key.view(np.int64)
+    at -= np.searchsorted(words.text, text)
+    again = np.arange(len(key)) >= len(at)
+    return np.concatenate([text, text[repeat]]), np.concatenate([at, at[repeat]]), key.view(np.int64), again
 
 
 def chain(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
@@ -161,19 +167,22 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_equal: floa
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column("text")):
-                text, at, key = seeds(texts)
-                yield pa.RecordBatch.from_arrays([pa.array(key), batch.column("doc_id").take(pa.array(text + texts.first)), pa.array(at.astype(np.int32))], names=["seed", "doc_id", "at"])
+                text, at, key, again = seeds(texts)
+                yield pa.RecordBatch.from_arrays([pa.array(key), batch.column("doc_id").take(pa.array(text + texts.first)), pa.array(at.astype(np.int32)), pa.array(again)], names=["seed", "doc_id", "at", "again"])
 
-    found = rows.mapInArrow(cut, "seed long, doc_id long, at int")
+    found = rows.mapInArrow(cut, "seed long, doc_id long, at int, again boolean")
     shared = found.groupBy("seed").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last")).where("other_id < last").select("seed", "other_id")
     hits = written(found.join(written(shared, "passage-seeds"), "seed"), "passage-hits")
     anchors = written(hits.where("doc_id = other_id").groupBy("seed").agg(F.min("at").alias("other_at")), "passage-anchors")
-    matches = hits.where("doc_id <> other_id").join(anchors, "seed").select("doc_id", "other_id", "at", "other_at")
-    near = matches.repartition("doc_id").sortWithinPartitions("doc_id", "other_id", "at", "other_at")
+    matches = hits.where("doc_id <> other_id").join(anchors, "seed").select("doc_id", "other_id", "again", "at", "other_at")
+    near = matches.repartition("doc_id").sortWithinPartitions("doc_id", "other_id", "again", "at", "other_at")
 
     def chains(table: pa.Table) -> Iterator[tuple]:
-        doc, other, x, y = (table[c].to_numpy() for c in ("doc_id", "other_id", "at", "other_at"))
-        begin = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (other[1:] != other[:-1])])) if len(doc) else np.zeros(0, np.int64)
+        doc, other, again, x, y = (table[c].to_numpy() for c in ("doc_id", "other_id", "again", "at", "other_at"))
+        place = (np.cumsum(np.concatenate([[0], doc[1:] != doc[:-1]])[: len(doc)]) << 32) | x
+        new = ~again | ~np.isin(place, place[~again])  # repeats count only where their own turn has no match
+        doc, other, again, x, y = doc[new], other[new], again[new], x[new], y[new]
+        begin = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (other[1:] != other[:-1]) | (again[1:] != again[:-1])])) if len(doc) else np.zeros(0, np.int64)
         group: list[tuple] = []
         for s, e in zip(begin, np.append(begin[1:], len(doc)), strict=True):
             if group and group[0][0] != doc[s]:
