@@ -198,6 +198,22 @@ def test_secret_found_and_masked(spark):
     assert secrets.scan(made, secrets.train_forest(secrets.self_labelled(made.limit(0)))).count() == 0
 
 
+def test_short_and_wordy_passwords_found(spark):
+    # Made-up credentials, and settings that hold none.
+    taken = ['password = "correct-horse-battery-staple"', "passwd: hunt3r!", '"pwd": "p@ss,w0rd!x"', "api_key=kQzWvLmXpTrYbNsDf", "DB_PASSWORD='it\"s#9me'"]
+    free = ["password: required", "token = os.environ[TOKEN]", "password=${DB_PASSWORD}", "author: Johnson-Smith"]
+    known = [f"token = {random.Random(i).getrandbits(160):040x} and order 4{i:015d} more" for i in range(30)]
+    for extra in ([], [f"{x} again" for x in taken + free] * 4):
+        made = spark.createDataFrame(list(enumerate(known + extra)), "doc_id long, text string")
+        forest = secrets.train_forest(secrets.self_labelled(made))
+        told = spark.createDataFrame([(i, f"set {x} here") for i, x in enumerate(taken + free)], "doc_id long, text string")
+        masked = [r.text for r in secrets.redact(told, forest).orderBy("doc_id").collect()]
+        assert all(secrets.MASK in x for x in masked[: len(taken)]), masked
+        if extra:
+            assert masked[len(taken) :] == [f"set {x} here" for x in free]
+            assert masked[0] == f'set password = "{secrets.MASK}" here' and masked[2] == f'set "pwd": "{secrets.MASK}" here'
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a model file")
 def test_pieces_equal_the_library_and_come_back(spark, docs):
     from sentencepiece import SentencePieceProcessor

@@ -1,8 +1,9 @@
 """Secret scans: find credentials in texts, with a random forest that removes false positives.
 
-Candidates are long unbroken runs of letters, digits and +/_- with a digit among them. The forest
-judges each by its length, the changes between kinds of characters, the share that common words
-cover, whether it stands in a path, and the words beside it. Its trees become one SQL expression, so
+Candidates are long unbroken runs of letters, digits and +/_- with a digit among them, and any value
+of six or more characters without spaces that is assigned to a word for a credential. The forest
+judges each by its length, the kinds of characters and the changes between them, the share that common
+words cover, whether it stands in a path or names a variable, and the words beside it. Its trees become one SQL expression, so
 scanning needs nothing but built-in functions and moves no rows.
 """
 
@@ -15,17 +16,25 @@ from pyspark.sql import functions as F
 
 from wardline.llm.common import read_table, written
 
-VALUE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]{0,200}[0-9])[A-Za-z0-9+/_\-]{16,}+"
 # Words that name a credential, and words that name harmless numbers and hashes.
-SECRET_WORDS = r"(?i)(?:secret|token|passw(?:or)?d|passphrase|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|credentials?|auth\w*|bearer)[\"']?[^A-Za-z0-9]{0,6}$"
+CREDENTIAL = r"(?:secret|token|passw(?:or)?d|passphrase|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|credentials?|auth(?!ors?\b)[a-z_]{0,16}|bearer)"
+SECRET_WORDS = rf"(?i){CREDENTIAL}[\"']?[^A-Za-z0-9]{{0,6}}$"
+# A value after = or : and a credential's name; the short look back comes first because it is cheap.
+ASSIGNED = (
+    r"(?<=[=:]\s{0,3}[\"'`]?)" + rf"(?<=(?i:{CREDENTIAL})[\"']?\s{{0,3}}[=:]{{1,2}}\s{{0,3}}[\"'`]?)"
+    r"(?:(?<=\")[^\s\"]{6,}+|(?<=')[^\s']{6,}+|(?<=`)[^\s`]{6,}+|(?<![\"'`])[^\s\"'`=:][^\s\"'`]{4,}[^\s\"'`,;.)\]}])"
+)
+VALUE = ASSIGNED + r"|(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]{0,200}[0-9])[A-Za-z0-9+/_\-]{16,}+"
 PLAIN_WORDS = r"(?i)(?:sha-?\d*|md5|checksum|digest|commit|revision|uuid|guid|isbn|card|account|order|invoice|phone|version|build|session|page|ref|id)[\"']?[^A-Za-z0-9]{0,6}$"
+# Variables, calls, templates and addresses, which stand where a credential is filled in later.
+REFERENCE = r"^(?:[$%<{\[(]|\w+://|\w+(?:\.\w+)*[(\[]|(?:self|this|os|process|env|config|settings|request|args)\.)"
 # Common words and placeholders that real credentials don't contain.
 DICTIONARY = (
     "the", "and", "ing", "tion", "for", "test", "example", "sample", "your", "user", "admin", "name", "file", "data", "page", "image", "http",
     "www", "html", "index", "version", "release", "report", "default", "change", "placeholder", "dummy", "xxxx", "0000", "1234", "abcd",
 )
 MASK = "[secret removed]"
-FEATURES = ("length", "digits", "capitals", "kind_changes", "case_changes", "covered", "in_path", "secret_word", "plain_word", "assigned", "quoted")
+FEATURES = ("length", "digits", "capitals", "kind_changes", "case_changes", "covered", "in_path", "secret_word", "plain_word", "assigned", "quoted", "symbols", "one_word", "reference")
 
 
 def _count(value: Column, pattern: str) -> Column:
@@ -49,6 +58,9 @@ def features(value: Column, before: Column, after: Column) -> list[Column]:
         flag(before.rlike(PLAIN_WORDS)),
         flag(before.rlike("[=:]\\s*[\"'`]?$")),
         flag(before.rlike("[\"'`]$") & after.rlike("^[\"'`]")),
+        F.length(F.regexp_replace(value, "[A-Za-z0-9]", "")) / length,
+        flag(value.rlike("^[A-Za-z]?[a-z]+$")),
+        flag(value.rlike(REFERENCE)),
     ]
 
 
@@ -63,14 +75,15 @@ def candidates(text: Column) -> Column:
 def self_labelled(documents: DataFrame) -> DataFrame:
     """Findings of the corpus with labels that hold almost surely: value, before, after, is_secret.
 
-    A value assigned to a word for a credential is one; a number, or a value named or placed as
-    something else, is none. Other findings stay unlabelled. Use it where no reviewed list exists.
+    A value assigned to a word for a credential is one, unless it is a plain word without quotes or stands
+    for a variable; a number, or a value named or placed as something else, is none. Other findings stay unlabelled. Use it where no reviewed list exists.
     """
     found = documents.where(F.col("text").rlike(VALUE)).select(F.explode(candidates(F.col("text"))).alias("c")).select("c.*")
     named, plain = F.col("before").rlike(SECRET_WORDS), F.col("before").rlike(PLAIN_WORDS)
     assigned = F.col("before").rlike("[=:]\\s*[\"'`]?$")
     harmless = F.col("value").rlike("^[0-9_/+-]+$") | plain | F.col("before").rlike("://\\S*$")
-    return found.withColumn("is_secret", F.when(named & assigned & ~F.col("value").rlike("^[0-9_/+-]+$"), 1.0).when(harmless & ~named, 0.0)).where("is_secret is not null")
+    filled_in = F.col("value").rlike(REFERENCE) | (F.col("value").rlike("^[A-Za-z]?[a-z]+$") & ~F.col("before").rlike("[\"'`]$"))
+    return found.withColumn("is_secret", F.when(named & filled_in, 0.0).when(named & assigned & ~F.col("value").rlike("^[0-9_/+-]+$"), 1.0).when(harmless & ~named, 0.0)).where("is_secret is not null")
 
 
 Tree = float | tuple  # a vote, or (feature, limit, tree up to the limit, tree above it)
