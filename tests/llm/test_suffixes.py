@@ -54,13 +54,11 @@ def rows() -> list[tuple]:
     return [(*r, "clash", "clash") for r in out]
 
 
-@pytest.mark.parametrize("length,batch", [(50, 10_000), (50, 3), (24, 10_000), (33, 50)])
-def test_removal_equals_a_search_for_every_string(spark, rows, length, batch):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)  # seeds go over the ends of batches
-    try:
-        found = suffixes.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3), length).collect()
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+@pytest.mark.parametrize("length,sorted_bytes", [(50, 1_000_000), (50, 3), (24, 2_000), (33, 50)])
+def test_removal_equals_a_search_for_every_string(spark, monkeypatch, rows, length, sorted_bytes):
+    monkeypatch.setattr(suffixes, "SORTED_BYTES", sorted_bytes)
+    monkeypatch.setattr(suffixes, "HELD_BYTES", 20 * sorted_bytes)
+    found = suffixes.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3), length).collect()
     found = sorted(((r.doc_id, bytes(r.kept), *r[2:]) for r in found), key=key)
     assert found == sorted(plain(rows, length), key=key)
 

@@ -26,6 +26,8 @@ GRAM = 16  # bytes of a seed: two words
 SLICE = 256_000
 FILTER_BITS = 28  # the filter of shared seeds takes 2**28 bits at every corpus size
 HELD_SEEDS = 2_000_000
+HELD_BYTES = 24_000_000  # of pieces in a task before they leave it
+SORTED_BYTES = 1_000_000  # of pieces whose suffixes are sorted at a time
 WORD, TRIPLE = 8, 24
 FARTHEST = TRIPLE * 2 + WORD * 2  # bytes past a string's start at which a name may be asked for
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -74,19 +76,42 @@ def _at_most_twice(seeds: np.ndarray) -> np.ndarray:
     return seeds[keep]
 
 
+def _parts(texts: DataFrame) -> int:
+    """Bits of a seed that say where it is worked on: a few parts for every shuffle partition."""
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(16, max(6, (4 * partitions).bit_length()))
+
+
+def _ends(seeds: np.ndarray, bits: int) -> list[int]:
+    """The bounds of the parts in sorted seeds."""
+    return [0, *np.searchsorted(seeds >> np.uint64(64 - bits), np.arange(1, (1 << bits) + 1).astype(np.uint64)).tolist()]
+
+
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
+    """All packets of each part, from rows (part, packet) sorted by part."""
+    now, held = None, []
+    for batch in batches:
+        for part, packet in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if part != now and held:
+                yield now, held
+                held = []
+            now = part
+            held.append(packet)
+    if held:
+        yield now, held
+
+
 def shared_seeds(texts: DataFrame, length: int = LENGTH) -> np.ndarray:
     """A filter of fixed size that holds the seeds which more than one text has, and a few others.
 
     It only keeps text back that has no repeat. A corpus with more shared seeds than it can tell apart
     sends more text on, at most about four times its own size.
     """
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    bits = min(16, max(6, parts.bit_length()))
+    bits = _parts(texts)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(held: np.ndarray) -> pa.RecordBatch:
-            ends = np.searchsorted(held >> np.uint64(64 - bits), np.arange(1, (1 << bits) + 1).astype(np.uint64))
-            bounds = [0, *ends.tolist()]
+            bounds = _ends(held, bits)
             return pa.RecordBatch.from_arrays([pa.array(range(1 << bits), pa.int64()), pa.array([held[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())], names=["part", "seeds"])
 
         held, fresh = [], 0
@@ -106,22 +131,11 @@ def shared_seeds(texts: DataFrame, length: int = LENGTH) -> np.ndarray:
             yield rows(_at_most_twice(np.concatenate(held)))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def row(part: int, held: list[bytes]) -> pa.RecordBatch:
-            seeds = np.sort(np.frombuffer(b"".join(held), dtype=np.uint64))
+        for part, packets in _by_part(batches):
+            seeds = np.sort(np.frombuffer(b"".join(packets), dtype=np.uint64))
             found = np.zeros(1 << (FILTER_BITS - bits), dtype=bool)
             found[(seeds[1:][seeds[1:] == seeds[:-1]] >> np.uint64(64 - FILTER_BITS)).astype(np.int64) & (len(found) - 1)] = True
-            return pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([np.packbits(found).tobytes()], pa.binary())], names=["part", "bits"])
-
-        now, held = None, []
-        for batch in batches:
-            for part, seeds in zip(batch.column("part").to_pylist(), batch.column("seeds").to_pylist(), strict=True):
-                if part != now and held:
-                    yield row(now, held)
-                    held = []
-                now = part
-                held.append(seeds)
-        if held:
-            yield row(now, held)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([np.packbits(found).tobytes()], pa.binary())], names=["part", "bits"])
 
     found = texts.select("text").mapInArrow(find, "part long, seeds binary").where(F.octet_length("seeds") > 0)
     marked = found.repartition("part").sortWithinPartitions("part").mapInArrow(mark, "part long, bits binary")
@@ -193,46 +207,70 @@ def first_owners(data: np.ndarray, starts: np.ndarray, owner: np.ndarray, length
     return out
 
 
-PIECE = "seed long, piece binary, docs array<long>, versions array<int>, starts array<long>"
+PLACES = ("doc_id", "version", "start")
 SPAN = "doc_id long, version int, first long, last long"
 
 
+def _packets(slices_held: list[tuple], bits: int) -> pa.RecordBatch:
+    """The held pieces, equal ones once with all their places, sorted by seed and packed by part."""
+    seed, name, places = (np.concatenate(x) for x in list(zip(*slices_held, strict=True))[:3])
+    order = np.lexsort((name, seed))
+    seed, name, places = seed[order], name[order], places[order]
+    new = np.arange(len(seed)) == 0
+    new[1:] = (seed[1:] != seed[:-1]) | (name[1:] != name[:-1])
+    first = np.flatnonzero(new)
+    piece = pa.concat_arrays([x[3] for x in slices_held]).take(pa.array(order[first]))
+    ends = pa.array(np.append(first, len(seed)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(ends, pa.array(places[c])) for c in PLACES]
+    rows = pa.RecordBatch.from_arrays([pa.array(seed[first]), piece, *lists], names=["seed", "piece", *PLACES])
+    bounds, packets = _ends(seed[first], bits), []
+    for part in np.flatnonzero(np.diff(bounds)).tolist():
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(rows.slice(bounds[part], bounds[part + 1] - bounds[part]))
+        packets.append((part, out.getvalue().to_pybytes()))
+    parts, packets = zip(*packets, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array(packets, pa.binary())], names=["part", "pieces"])
+
+
 def shared_pieces(texts: DataFrame, known: np.ndarray, length: int = LENGTH) -> DataFrame:
-    """The text around the seeds in the filter `known`, and where each piece stands.
+    """The text around the seeds in the filter `known`, and where each piece stands, packed by parts of the seeds.
 
-    Equal pieces of one slice of texts travel as one row.
+    Equal pieces of a task travel once, so a passage that many documents share stays small.
     """
-    held = texts.sparkSession.sparkContext.broadcast(known)
+    held, bits = texts.sparkSession.sparkContext.broadcast(known), _parts(texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = held.value
+        wanted, found, size = held.value, [], 0
         for batch in batches:
             docs, versions = (batch.column(c).to_numpy() for c in ("doc_id", "version"))
             for part in slices(batch.column("text"), SLICE):
                 text, start, count, seed = seed_runs(part, length)
                 at = seed >> np.uint64(64 - FILTER_BITS)
-                found = (bits[(at >> np.uint64(3)).astype(np.int64)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
-                text, start, size, seed = text[found], start[found], count[found] + length - 1, seed[found]
+                shared = (wanted[(at >> np.uint64(3)).astype(np.int64)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
+                text, start, count, seed = text[shared], start[shared], count[shared] + length - 1, seed[shared]
                 if not len(seed):
                     continue
-                _, first, place = np.unique(mix(hashes(part.data, start, start + size) + seed), return_index=True, return_inverse=True)
-                order = np.argsort(place, kind="stable")
-                ends = np.concatenate([[0], np.cumsum(np.bincount(place))]).astype(np.int32)
-                bounds = np.concatenate([[0], np.cumsum(size[first])]).astype(np.int32)
-                body = part.data[ragged(start[first], size[first])]
-                rows = part.first + text[order]
-                lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (docs[rows], versions[rows], start[order] - part.offsets[text[order]])]
-                pieces = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(body)])
-                yield pa.RecordBatch.from_arrays([pa.array(seed[first].view(np.int64)), pieces, *lists], names=["seed", "piece", "docs", "versions", "starts"])
-
-    return texts.mapInArrow(run, PIECE)
-
-
-def _repeats(rows: pa.Table, length: int) -> pa.RecordBatch:
+                places = np.empty(len(seed), dtype=[("doc_id", np.int64), ("version", np.int32), ("start", np.int64)])
+                places["doc_id"], places["version"] = docs[part.first + text], versions[part.first + text]
+                places["start"] = start - part.offsets[text]
+                ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
+                piece = pa.Array.from_buffers(pa.binary(), len(seed), [None, pa.py_buffer(ends), pa.py_buffer(part.data[ragged(start, count)])])
+                found.append((seed, hashes(part.data, start, start + count), places, piece))
+                size += int(ends[-1])
+                if size > HELD_BYTES:
+                    yield _packets(found, bits)
+                    found, size = [], 0
+        if found:
+            yield _packets(found, bits)
+
+    return texts.mapInArrow(run, "part long, pieces binary")
+
+
+def _repeats(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """The spans of the rows' pieces that documents with smaller ids hold too; all rows of each seed are here."""
-    rows = rows.combine_chunks().to_batches()[0]
-    of = np.repeat(np.arange(len(rows)), pc.list_value_length(rows.column("docs")).to_numpy())
-    doc, version, start = (rows.column(c).flatten().to_numpy() for c in ("docs", "versions", "starts"))
+    of = np.repeat(np.arange(len(rows)), pc.list_value_length(rows.column("doc_id")).to_numpy())
+    doc, version, start = (rows.column(c).flatten().to_numpy() for c in PLACES)
     texts = pc.dictionary_encode(rows.column("piece"))
     of = texts.indices.to_numpy()[of]
     bounds = np.frombuffer(texts.dictionary.buffers()[1], np.int32)[texts.dictionary.offset :][: len(texts.dictionary) + 1].astype(np.int64)
@@ -260,19 +298,20 @@ def repeated_spans(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, version, first and last (exclusive) of byte ranges that documents with smaller ids hold too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None  # rows of the last seed, which the next batch may go on with
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = rows if rest is None else pa.concat_tables([rest, rows])
-            seeds = rows.column("seed").to_numpy()
-            done = int(np.searchsorted(seeds, seeds[-1])) if len(seeds) else 0
-            if done:
-                yield _repeats(rows.slice(0, done), length)
-            rest = rows.slice(done)
-        if rest is not None and len(rest):
-            yield _repeats(rest, length)
-
-    return pieces.repartition("seed").sortWithinPartitions("seed").mapInArrow(run, SPAN)
+        for _, packets in _by_part(batches):
+            table = pa.concat_tables([pa.ipc.open_stream(x).read_all() for x in packets])
+            order = np.argsort(table.column("seed").to_numpy(), kind="stable")
+            seed = table.column("seed").to_numpy()[order]
+            size = np.cumsum(pc.binary_length(table.column("piece")).to_numpy()[order])
+            first = 0
+            while first < len(order):  # whole seeds, as many as fit the work arrays
+                last = int(np.searchsorted(size, size[first] + SORTED_BYTES))
+                last = int(np.searchsorted(seed, seed[min(last, len(seed) - 1)])) if last < len(seed) else last
+                last = last if last > first else int(np.searchsorted(seed, seed[first], side="right"))
+                yield _repeats(table.take(pa.array(order[first:last])).combine_chunks().to_batches()[0], length)
+                first = last
+
+    return pieces.repartition("part").sortWithinPartitions("part").mapInArrow(run, SPAN)
 
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
