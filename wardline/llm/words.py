@@ -37,14 +37,17 @@ _powers: dict[str, np.ndarray] = {}
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE**i and BASE**-i modulo 2**64 for i < n."""
-    if not _powers or len(_powers["up"]) < n:
-        size = max(n, SLICE_BYTES + 1)
-        for name, base in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
-            steps = np.full(size, base, dtype=np.uint64)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"], _powers["down"]
+    """BASE**i and BASE**-i modulo 2**64 for i < n; only tables for slices of the usual size are kept."""
+    if n <= SLICE_BYTES + 1 and _powers:
+        return _powers["up"], _powers["down"]
+    made = {}
+    for name, base in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
+        steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
+        steps[0] = 1
+        made[name] = np.multiply.accumulate(steps)
+    if n <= SLICE_BYTES + 1:
+        _powers.update(made)
+    return made["up"], made["down"]
 
 
 @dataclass
