@@ -125,7 +125,7 @@ def test_quarantine_policy_holds_back_only_colliding_rows(spark):
     rows, batches = make_upload(spark, {1: [row(), row(medication="Ibuprofen"), row(room_number="3")]})
     plan = ops.UploadCleaning(rows, ops.header_layout(batches), on_conflict="quarantine")
     assert [r["room_number"] for r in plan.staged().collect()] == ["3"]
-    assert sorted(r["row_no"] for r in plan.collided_rows().collect()) == [1, 2]
+    assert sorted(r["row_no"] for r in plan.held_back().collect()) == [1, 2]
     assert plan.audit().first()["staged_rows"] == 1
 
 

@@ -134,6 +134,9 @@ def test_sha256_matches_hashlib(spark, values):
 
 
 def test_numbers_end_with_their_last_digit_and_wide_ones_are_counted_exactly(spark):
-    frame = spark.createDataFrame([("12\n$", 9999999999999.99), ("12", 0.5)], "billing string, value double")
-    rows = frame.select(parsing.billing_value(F.col("billing")).alias("v"), parsing.integer_digits(F.col("value")).alias("n")).collect()
-    assert [(r.v, r.n) for r in rows] == [(None, 13), (12.0, 0)]
+    numbers = ["12\n$", "-0099.995", "0.994", "0.995", "9" * 41, "99.99", "199.999", "word"]
+    frame = spark.createDataFrame([(n,) for n in numbers], "number string").select(
+        parsing.billing_value(F.col("number")).alias("v"), parsing.integer_digits(parsing.plain_text(F.col("number")), 2).alias("n")
+    )
+    rows = frame.collect()
+    assert [r.n for r in rows] == [None, 3, 0, 1, 41, 2, 3, None] and rows[0].v is None and rows[1].v == 99.995

@@ -149,9 +149,9 @@ def test_backfill_resumes_where_it_stopped(spark, sf0001):
     from wardline.plans.load import backfill, facts_with_attributes, load_all_uploads
 
     root = tempfile.mkdtemp(prefix="backfill-") + "/run"
-    first = backfill(spark, sf0001, root)
+    first = backfill(spark, sf0001, root).store
     audit_rows = first.audit_log().count()
-    again = backfill(spark, sf0001, root)
+    again = backfill(spark, sf0001, root).store
     assert again.audit_log().count() == audit_rows
     resumed = facts_with_attributes(again)
     fresh = load_all_uploads(spark, sf0001)

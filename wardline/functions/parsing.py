@@ -31,18 +31,16 @@ def billing_value(text: Column) -> Column:
     return F.when(_plain(digits), F.abs(digits.try_cast("double")))
 
 
-def billing_text(text: Column) -> Column:
-    """Canonical text of the exact billing amount used in the business key.
+def plain_text(number: Column) -> Column:
+    """Canonical text of a plain decimal number's absolute value; NULL for other text.
 
-    Plain decimal notation with no sign, exponent, leading zeros or trailing zeros, but at
-    least one fractional digit: '$1,200.50' gives '1200.5' and '1000' gives '1000.0'. It is
-    derived from the text itself, so amounts of any size keep every digit.
+    No sign, exponent, leading zeros or trailing zeros, but at least one fractional digit. It is
+    derived from the text itself, so numbers of any size keep every digit.
     """
-    digits = billing_digits(text)
-    whole = F.regexp_extract(digits, r"^[+-]?0*(\d*)", 1)
-    fraction = F.regexp_extract(digits, r"\.(\d*?)0*$", 1)
+    whole = F.regexp_extract(number, r"^[+-]?0*(\d*)", 1)
+    fraction = F.regexp_extract(number, r"\.(\d*?)0*$", 1)
     return F.when(
-        _plain(digits),
+        _plain(number),
         F.concat(
             F.when(whole == "", F.lit("0")).otherwise(whole),
             F.lit("."),
@@ -51,6 +49,11 @@ def billing_text(text: Column) -> Column:
     )
 
 
+def billing_text(text: Column) -> Column:
+    """Canonical text of the exact billing amount used in the business key: '$1,200.50' gives '1200.5'."""
+    return plain_text(billing_digits(text))
+
+
 def billing_cents(text: Column) -> Column:
     """Billing rounded half away from zero to cents as DECIMAL(12,2); NULL if it does not fit."""
     exact = billing_text(text).try_cast("decimal(38,18)")
@@ -81,6 +84,8 @@ def parse_coordinate(text: Column) -> Column:
     return F.when(_plain(text), text.try_cast("decimal(12,6)"))
 
 
-def integer_digits(value: Column) -> Column:
-    """Number of digits before the decimal point of a non-zero number's absolute value."""
-    return F.length(F.regexp_extract(F.abs(value).cast("decimal(38,6)").cast("string"), r"^0*(\d*)", 1))
+def integer_digits(plain: Column, decimals: int) -> Column:
+    """Digits before the point of a number in canonical text, once rounded to so many decimals; 0 below 1."""
+    whole, fraction = F.substring_index(plain, ".", 1), F.substring_index(plain, ".", -1)
+    carried = fraction.rlike(f"^9{{{decimals}}}[5-9]") & whole.rlike("^(0|9+)$")
+    return F.length(F.when(whole != "0", whole).otherwise("")) + carried.cast("int")

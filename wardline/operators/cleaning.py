@@ -21,14 +21,11 @@ from pyspark.sql import functions as F
 
 from wardline.functions import parsing, text
 from wardline.functions.keys import admission_key_text, sha256_hex
+from wardline.operators import quality
 from wardline.schema import ADMISSION_COLUMNS, NON_AGE_COLUMNS, REQUIRED_COLUMNS
 
 # Cleaned value columns that decide exact duplicates: billing compares as its parsed value.
-# billing_text, the canonical text of the same exact amount, rides along as a grouping key:
-# it keeps the aggregations hash-based (a string carried by min_by would force sort-based
-# aggregation) and only separates amounts that differ beyond double precision.
 DEDUP_COLUMNS: tuple[str, ...] = tuple("billing_value" if c == "billing_amount" else c for c in ADMISSION_COLUMNS)
-_GROUP_EXTRA = ("billing_text",)
 # The same without age: rows equal in these merge during age consolidation.
 CONSOLIDATION_COLUMNS: tuple[str, ...] = tuple(c for c in DEDUP_COLUMNS if c != "age")
 CELL_COLUMNS = list(ADMISSION_COLUMNS)
@@ -154,7 +151,7 @@ def with_layout(frame: DataFrame, layout: DataFrame) -> DataFrame:
 
 def duplicate_groups(cleaned: DataFrame) -> DataFrame:
     """One row per set of exact copies within an upload: the smallest row_no and the copy count."""
-    return cleaned.groupBy("upload_id", *DEDUP_COLUMNS, *_GROUP_EXTRA).agg(
+    return cleaned.groupBy("upload_id", *DEDUP_COLUMNS).agg(
         F.min("row_no").alias("row_no"),
         F.count(F.lit(1)).alias("copies"),
     )
@@ -167,13 +164,25 @@ def judge_groups(groups: DataFrame, layout: DataFrame) -> DataFrame:
 
 def consolidate(survivors: DataFrame) -> DataFrame:
     """Merge surviving groups of one upload that differ only in age; keep the youngest age."""
-    return survivors.groupBy("upload_id", "columns_ok", *CONSOLIDATION_COLUMNS, *_GROUP_EXTRA).agg(
+    return survivors.groupBy("upload_id", "columns_ok", *CONSOLIDATION_COLUMNS).agg(
         F.min("row_no").alias("row_no"),
         F.min("age").alias("age"),
         F.count(F.lit(1)).alias("merged"),
     )
 
 
+def with_billing_text(grouped: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Grouped rows with the canonical billing text of the upload row that stands for them.
+
+    Up to 15 digits the value gives the text back. Longer amounts are rare; their texts are looked up by
+    row, so the aggregations carry no text and stay hash-based.
+    """
+    long_amount = F.length("billing_text") > 16  # 15 digits and the point
+    exact = cleaned.where(long_amount).select("upload_id", "row_no", F.col("billing_text").alias("_exact")).distinct()
+    short = parsing.plain_text(F.col("billing_value").try_cast("decimal(38,18)").cast("string"))
+    return grouped.join(exact, ["upload_id", "row_no"], "left").withColumn("billing_text", F.coalesce("_exact", short)).drop("_exact")
+
+
 def with_admission_key(frame: DataFrame) -> DataFrame:
     """Add key_text and its hex SHA-256, source_admission_id."""
     keyed = frame.withColumn("key_text", admission_key_text())
@@ -192,8 +201,8 @@ def key_collisions(kept: DataFrame) -> DataFrame:
 def typed_staging(kept: DataFrame) -> DataFrame:
     """Kept rows in staging types: billing to cents, coordinates to DECIMAL(12,6).
 
-    billing_value, the parsed amount before its cast, is kept so the width check can report
-    bills too large for DECIMAL(12,2).
+    too_wide lists the values that don't fit their warehouse columns, judged before the casts;
+    already_loaded is for the load to fill in.
     """
     return kept.select(
         F.col("upload_id").cast("bigint").alias("upload_id"),
@@ -215,7 +224,8 @@ def typed_staging(kept: DataFrame) -> DataFrame:
         "test_results",
         parsing.parse_coordinate(F.col("hospital_latitude")).alias("hospital_latitude"),
         parsing.parse_coordinate(F.col("hospital_longitude")).alias("hospital_longitude"),
-        "billing_value",
+        quality.too_wide_values().alias("too_wide"),
+        F.lit(False).alias("already_loaded"),
     )
 
 
@@ -241,7 +251,7 @@ class UploadCleaning:
         # With null_policy 'keep', rows with missing values stay and the load's own NULL rules apply.
         survivors = self.judged if null_policy == "keep" else self.judged.where(F.size("null_columns") == 0)
         # Consolidation judged as if every header were fine; `kept` applies the header check.
-        self.merged_any_header = with_admission_key(consolidate(survivors))
+        self.merged_any_header = with_admission_key(with_billing_text(consolidate(survivors), self.cleaned))
         self.kept = self.merged_any_header.where(F.col("columns_ok"))
         self.collisions = key_collisions(self.kept)
 
@@ -257,21 +267,25 @@ class UploadCleaning:
     def staged(self) -> DataFrame:
         """Typed staging rows of uploads with a good header and no colliding keys.
 
-        With on_conflict 'quarantine' only the colliding rows are held back (see collided_rows)
-        and the rest of their upload is staged.
+        With on_conflict 'quarantine' only faulty rows are held back (see held_back) and the rest of
+        their upload is staged.
         """
         if self.on_conflict == "quarantine":
-            colliding = self.collisions.select("upload_id", "source_admission_id")
-            return typed_staging(self.kept.join(colliding, ["upload_id", "source_admission_id"], "left_anti"))
+            return typed_staging(self.judged_rows().where(F.size("reasons") == 0))
         failed = self.collisions.select("upload_id").distinct()
         return typed_staging(self.kept.join(failed, "upload_id", "left_anti"))
 
-    def collided_rows(self) -> DataFrame:
-        """Kept rows whose business key another kept row of the same upload shares."""
-        colliding = self.collisions.select("upload_id", "source_admission_id")
-        return self.kept.join(colliding, ["upload_id", "source_admission_id"], "left_semi").select(
-            "upload_id", "row_no", "source_admission_id"
-        )
+    def judged_rows(self) -> DataFrame:
+        """Kept rows with the reasons to hold them back, alphabetically: key_collision and the columns too wide."""
+        colliding = self.collisions.select("upload_id", "source_admission_id", F.array(F.lit("key_collision")).alias("_shared"))
+        wide = F.transform(quality.too_wide_values(), lambda v: v["column_name"])
+        return self.kept.join(colliding, ["upload_id", "source_admission_id"], "left").withColumn(
+            "reasons", F.array_sort(F.concat(wide, F.coalesce("_shared", F.array().cast("array<string>"))))
+        ).drop("_shared")
+
+    def held_back(self) -> DataFrame:
+        """The faulty kept rows: upload_id, row_no, source_admission_id and reasons."""
+        return self.judged_rows().where(F.size("reasons") > 0).select("upload_id", "row_no", "source_admission_id", "reasons")
 
     def audit(self) -> DataFrame:
         """Per upload: raw, duplicate, rejected, consolidated, kept and staged row counts."""
@@ -282,7 +296,8 @@ class UploadCleaning:
             F.max("columns_ok").alias("columns_ok"),
         )
         kept = self.kept.groupBy("upload_id").agg(F.count(F.lit(1)).alias("kept"))
-        collided = self.collisions.groupBy("upload_id").agg(F.sum("rows").alias("collided_rows"))
+        faulty = self.held_back() if self.on_conflict == "quarantine" else self.kept.join(self.collisions, ["upload_id", "source_admission_id"], "left_semi")
+        collided = faulty.groupBy("upload_id").agg(F.count(F.lit(1)).alias("collided_rows"))
         joined = raw.join(groups, "upload_id", "left").join(kept, "upload_id", "left").join(collided, "upload_id", "left")
         ok = F.coalesce(F.col("columns_ok"), F.lit(False))
         groups_n = F.coalesce(F.col("groups"), F.lit(0))

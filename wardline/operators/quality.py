@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import parsing
 from wardline.functions.text import match_key, non_blank
-from wardline.schema import TEXT_WIDTHS, UNKNOWN_ID
+from wardline.schema import NUMBER_WIDTHS, TEXT_WIDTHS, UNKNOWN_ID
 
 # (table, column, compared case-insensitively) for every primary and unique key.
 UNIQUE_KEYS = (
@@ -89,37 +89,25 @@ def check_foreign_keys(facts: DataFrame, tables: dict[str, DataFrame]) -> DataFr
     return _union(found)
 
 
-def check_widths(staged: DataFrame) -> DataFrame:
-    """Staged values too wide for their warehouse columns.
+def too_wide_values() -> Column:
+    """column_name and width of every cleaned value that its warehouse column can't hold.
 
-    `staged` carries billing before its cast as billing_value. Text width is the number of
-    Unicode code points; for numbers it is the count of integer digits.
+    Text counts in code points. Numbers are judged on their text, rounded to the column's decimals, and
+    count in integer digits; text that is no number breaks no number limit.
     """
-    cents = F.round(F.col("billing_value"), 2)
-    coord_checks = [
-        (c, F.abs(F.col(c)) >= F.lit(10**6)) for c in ("hospital_latitude", "hospital_longitude")
-    ]
-    violations = [
-        F.when(F.length(F.col(c)) > F.lit(n), F.struct(F.lit(c).alias("column_name"), F.length(F.col(c)).alias("width")))
-        for c, n in TEXT_WIDTHS.items()
+    numbers = {"billing_amount": F.col("billing_text")}
+    found = [(c, F.length(c), most) for c, most in TEXT_WIDTHS.items()] + [
+        (c, parsing.integer_digits(numbers.get(c, parsing.plain_text(F.col(c))), decimals), most)
+        for c, (decimals, most) in NUMBER_WIDTHS.items()
     ]
-    violations.append(F.when(
-        F.abs(cents) >= F.lit(float(10**10)),
-        F.struct(F.lit("billing_amount").alias("column_name"), parsing.integer_digits(cents).alias("width")),
-    ))
-    violations.extend(
-        F.when(bad, F.struct(F.lit(c).alias("column_name"), parsing.integer_digits(F.col(c)).alias("width")))
-        for c, bad in coord_checks
-    )
-    exploded = staged.select(
-        "upload_id", "source_admission_id", F.explode(F.array_compact(F.array(*violations))).alias("v")
-    )
-    return exploded.select(
-        F.col("upload_id").cast("bigint").alias("upload_id"),
-        "source_admission_id",
-        F.col("v.column_name").alias("column_name"),
-        F.col("v.width").cast("int").alias("width"),
-    )
+    return F.array_compact(F.array(*[
+        F.when(width > most, F.struct(F.lit(c).alias("column_name"), width.cast("int").alias("width"))) for c, width, most in found
+    ]))
+
+
+def check_widths(staged: DataFrame) -> DataFrame:
+    """Staged values too wide for their warehouse columns, as the cleaning noted them before any cast."""
+    return staged.select("upload_id", "source_admission_id", F.inline("too_wide"))
 
 
 def patient_key_collisions(staged: DataFrame, patients: DataFrame) -> DataFrame:
@@ -200,11 +188,18 @@ def content_fingerprint(rows: DataFrame, cells: list[str]) -> DataFrame:
 
 
 def duplicate_uploads(rows: DataFrame, cells: list[str]) -> DataFrame:
-    """Uploads whose content equals that of an earlier upload: upload_id, same_as, rows."""
+    """Uploads whose content equals that of an earlier upload: upload_id, same_as, rows.
+
+    Uploads with equal fingerprints are candidates. Only their rows are read again: each distinct row
+    must occur equally often in both uploads. Of several equal uploads, each points to the first.
+    """
     prints = content_fingerprint(rows, cells)
     first = prints.groupBy("h1", "h2", "rows").agg(F.min("upload_id").alias("same_as"))
-    return prints.join(first, ["h1", "h2", "rows"]).where(F.col("upload_id") > F.col("same_as")).select(
-        F.col("upload_id").cast("bigint").alias("upload_id"),
-        F.col("same_as").cast("bigint").alias("same_as"),
-        F.col("rows").cast("bigint").alias("rows"),
-    )
+    pairs = prints.join(first, ["h1", "h2", "rows"]).where(F.col("upload_id") > F.col("same_as")).select("upload_id", "same_as", "rows")
+    sides = pairs.select("upload_id", "same_as", F.explode(F.array(
+        F.struct(F.col("upload_id").alias("side"), F.lit(1).alias("sign")), F.struct(F.col("same_as").alias("side"), F.lit(-1).alias("sign")),
+    )).alias("s")).select("upload_id", "same_as", "s.*")
+    content = rows.select(F.col("upload_id").alias("side"), *cells).join(sides, "side")
+    differing = content.groupBy("upload_id", "same_as", *cells).agg(F.sum("sign").alias("surplus")).where("surplus <> 0")
+    same = pairs.join(differing.select("upload_id").distinct(), "upload_id", "left_anti")
+    return same.select(*(F.col(c).cast("bigint").alias(c) for c in ("upload_id", "same_as", "rows")))

@@ -259,6 +259,13 @@ def known_keys(staged: DataFrame, facts: DataFrame) -> DataFrame:
     return facts.select("source_admission_id").join(keys, "source_admission_id", "left_semi").distinct()
 
 
+def mark_loaded(staged: DataFrame, facts: DataFrame) -> DataFrame:
+    """The staged rows, with already_loaded also true where the business key is a fact."""
+    known = known_keys(staged, facts).withColumn("_known", F.lit(True))
+    marked = staged.join(known, "source_admission_id", "left")
+    return marked.withColumn("already_loaded", F.col("already_loaded") | F.col("_known").isNotNull()).drop("_known")
+
+
 def unseen_admissions(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """Staged rows with an admission date whose business key the fact table lacks (exact text)."""
     dated = staged.where(F.col("date_of_admission").isNotNull())

@@ -23,17 +23,40 @@ def upload_cleaning(inputs: Inputs) -> ops.UploadCleaning:
     return ops.UploadCleaning(inputs.upload_rows, ops.header_layout(inputs.upload_batches))
 
 
-def all_upload_rows(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """Rows of every upload: upload_rows plus the records of raw CSV files.
+ROW_COLUMNS = ("upload_id", "row_no", *ADMISSION_COLUMNS)
 
-    Returns the rows and, per raw file, whether any record is too long. Records that are
-    too long are left out of the rows; their upload fails on the flag.
+
+def csv_records(inputs: Inputs) -> DataFrame:
+    """The records of the raw CSV files, too long ones included."""
+    return parse_csv_bodies(inputs.raw_csv_files)
+
+
+def all_upload_rows(inputs: Inputs, parsed: DataFrame) -> DataFrame:
+    """Rows of every upload: upload_rows plus the records of raw CSV files that aren't too long."""
+    return inputs.upload_rows.select(*ROW_COLUMNS).unionByName(parsed.where(~F.col("too_long")).select(*ROW_COLUMNS))
+
+
+def held_back_rows(plan: ops.UploadCleaning, parsed: DataFrame | None = None) -> DataFrame:
+    """Rows that a quarantine load holds back, with their reasons and their cells as received.
+
+    `parsed` adds the CSV records with more fields than their header, for uploads whose header is fine.
     """
-    parsed = parse_csv_bodies(inputs.raw_csv_files)
-    cells = ["upload_id", "row_no", *ADMISSION_COLUMNS]
-    rows = inputs.upload_rows.select(*cells).unionByName(parsed.where(~F.col("too_long")).select(*cells))
-    too_long = parsed.groupBy("upload_id").agg(F.max("too_long").alias("too_long"))
-    return rows, too_long
+    columns = ("upload_id", "row_no", "source_admission_id", "reasons", *ADMISSION_COLUMNS)
+    held = plan.rows.join(plan.held_back(), ["upload_id", "row_no"]).select(*columns).dropDuplicates(["upload_id", "row_no"])
+    if parsed is not None:
+        long = parsed.where("too_long").join(plan.layout.where("columns_ok").select("upload_id"), "upload_id", "left_semi")
+        held = held.unionByName(long.withColumns({
+            "source_admission_id": F.lit(None).cast("string"), "reasons": F.array(F.lit("too_long")),
+        }).select(*columns))
+    return held.withColumns({"upload_id": F.col("upload_id").cast("bigint"), "row_no": F.col("row_no").cast("int")})
+
+
+def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every upload row that a quarantine backfill holds back, to be corrected and sent again."""
+    inputs = Inputs(spark, folder)
+    parsed = csv_records(inputs)
+    layout = ops.header_layout(inputs.upload_batches)
+    return held_back_rows(ops.UploadCleaning(all_upload_rows(inputs, parsed), layout, on_conflict="quarantine"), parsed)
 
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,8 +190,9 @@ def upload_checks(rows: DataFrame, layout: DataFrame, too_long: DataFrame | None
 def check_upload_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Per upload: missing required columns, unknown columns, a clean row, and too-long records."""
     inputs = Inputs(spark, folder)
-    rows, too_long = all_upload_rows(inputs)
-    return upload_checks(rows, ops.header_layout(inputs.upload_batches), too_long)
+    parsed = csv_records(inputs)
+    too_long = parsed.groupBy("upload_id").agg(F.max("too_long").alias("too_long"))
+    return upload_checks(all_upload_rows(inputs, parsed), ops.header_layout(inputs.upload_batches), too_long)
 
 
 def clean_uploads(rows: DataFrame, layout: DataFrame, out_dir: str) -> DataFrame:
@@ -194,7 +218,7 @@ def clean_admissions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged_admissions(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging rows of every upload, with billing_value, as a table written once.
+    """Staging rows of every upload, with what the load needs to know, as a table written once.
 
     This is the input of the dimension, fact and check queries that look at staged uploads.
     Those plans use the staged rows several times, so they are written under the shared

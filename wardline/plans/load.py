@@ -5,23 +5,27 @@ value too wide for its column), then computes every change from the visible ware
 new doctors, hospitals and insurers, the patient upsert and the unseen facts with their keys
 resolved against the updated dimensions. The changes are written as invisible deltas and the
 audit row is appended last, which publishes them. Reloading an upload inserts nothing,
-because facts are anti-joined on their business key.
+because rows whose business key is a fact already are left out.
+
+The backfills exist in two forms. The strict one fails an upload for any faulty row. The other one
+holds faulty rows back, with their reasons, and loads the rest of their upload.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.operators import cleaning as clean_ops
-from wardline.operators import quality
 from wardline.operators import warehouse as ops
-from wardline.plans.cleaning import all_upload_rows
-from wardline.plans.store import REPORTED_NAMES, TABLE_SCHEMAS, WarehouseStore
+from wardline.plans.cleaning import all_upload_rows, csv_records, held_back_rows
+from wardline.plans.store import REPORTED_NAMES, TABLE_SCHEMAS, WarehouseStore, staging_columns
 from wardline.schema import STAGING_SCHEMA, UNKNOWN_ID, UNKNOWN_NAME, UNKNOWN_PATIENT_KEY
 from wardline.session import fresh_work_dir
 from wardline.sources.tables import Inputs
@@ -46,30 +50,29 @@ def _count(frame: DataFrame) -> int:
     return int(frame.count())
 
 
-def _staging_stats(staging: DataFrame, facts: DataFrame) -> dict[str, int]:
-    """Staged rows, undated rows and rows whose key is already a fact, in one job."""
-    known = ops.known_keys(staging, facts).withColumn("_known", F.lit(True))
-    row = staging.join(known, "source_admission_id", "left").agg(
+def _staging_stats(staging: DataFrame) -> dict[str, int]:
+    """Staged rows, undated rows, rows whose key is already a fact and rows with a value too wide, in one job."""
+    return staging.agg(
         F.count(F.lit(1)).alias("staged"),
         F.count_if(F.col("date_of_admission").isNull()).alias("undated"),
-        F.count_if(F.col("_known").isNotNull()).alias("already"),
-    ).first()
-    return {"staged": int(row["staged"]), "undated": int(row["undated"]), "already": int(row["already"])}
+        F.count_if("already_loaded").alias("already"),
+        F.count_if(F.size("too_wide") > 0).alias("too_wide"),
+    ).first().asDict()
 
 
-def _first_problem(staging: DataFrame, hospitals: DataFrame, coordinate_policy: str = "error") -> str:
-    """Why the upload cannot load, or '' (coordinate conflicts and width violations, one job).
+def _problem(staging: DataFrame, stats: dict[str, int], hospitals: DataFrame, coordinate_policy: str) -> str:
+    """Why the upload cannot load, or ''.
 
     With coordinate_policy 'resolve' a new hospital reported at several positions takes the
     least (latitude, longitude) pair instead of failing the load.
     """
-    widths = quality.check_widths(staging).select(F.lit("value too wide for its column").alias("reason"))
-    problems = widths
-    if coordinate_policy == "error":
-        conflicts = ops.coordinate_conflicts(staging, hospitals).select(F.lit("new hospital with several positions").alias("reason"))
-        problems = conflicts.unionByName(widths)
-    found = problems.limit(1).collect()
-    return found[0]["reason"] if found else ""
+    if not stats["staged"]:
+        return "no staged rows"
+    if stats["too_wide"]:
+        return "value too wide for its column"
+    if coordinate_policy == "error" and not ops.coordinate_conflicts(staging, hospitals).isEmpty():
+        return "new hospital with several positions"
+    return ""
 
 
 def record_failure(store: WarehouseStore, load_id: int, upload_id: int, reason: str, staged_rows: int,
@@ -81,39 +84,47 @@ def record_failure(store: WarehouseStore, load_id: int, upload_id: int, reason:
 
 
 def load_upload(store: WarehouseStore, staged: DataFrame, upload_id: int, count_before: bool = False,
-                coordinate_policy: str = "error") -> LoadResult:
-    """Load one upload's staged rows (staging columns plus billing_value) as a single unit."""
+                coordinate_policy: str = "error", since: int | None = None) -> LoadResult:
+    """Load one upload's staged rows as a single unit.
+
+    The fact keys are read once, to mark the rows that are facts already. With `since`, `staged` is marked
+    against the facts up to that load, and only those of later loads are compared.
+    """
     store.new_attempt()
     load_id = store.next_load_id()
-    staging = store.write_staging(staged)
     current = store.snapshot()
+    facts = current.admissions if since is None else store.deltas("admissions").where(F.col("load_id") > since)
+    staging = store.write_staging(ops.mark_loaded(staged, facts))
     rows_before = {name: _count(current.table(name)) for name in TABLE_SCHEMAS} if count_before else {}
-    stats = _staging_stats(staging, current.admissions)
-
-    reason = "no staged rows" if stats["staged"] == 0 else _first_problem(staging, current.hospitals, coordinate_policy)
+    stats = _staging_stats(staging)
+    reason = _problem(staging, stats, current.hospitals, coordinate_policy)
     if reason:
         return record_failure(store, load_id, upload_id, reason, stats["staged"], rows_before)
 
     # Compute every change against the visible warehouse; the writes stay invisible until recorded.
-    doctors = store.write_delta("doctors", load_id, ops.new_doctors(staging, current.doctors))
-    hospitals = store.write_delta("hospitals", load_id, ops.new_hospitals(staging, current.hospitals))
-    insurers = store.write_delta("insurers", load_id, ops.new_insurers(staging, current.insurers))
-    merged = ops.upsert_patients(staging, current.patients).where(F.col("status") != "unchanged")
-    patients = store.write_delta("patients", load_id, merged, extra=("status",))
+    # The dimensions don't depend on each other, so their small jobs run at the same time.
+    changes = {
+        "doctors": ops.new_doctors(staging, current.doctors),
+        "hospitals": ops.new_hospitals(staging, current.hospitals),
+        "insurers": ops.new_insurers(staging, current.insurers),
+        "patients": ops.upsert_patients(staging, current.patients).where(F.col("status") != "unchanged"),
+    }
+    with ThreadPoolExecutor(len(changes)) as pool:
+        written = pool.map(lambda name: store.write_delta(name, load_id, changes[name], ("status",) if name == "patients" else ()), changes)
+        doctors, hospitals, insurers, patients = written
 
     patients_after = current.patients.join(patients.select("patient_id"), "patient_id", "left_anti").unionByName(
         patients.drop("status")
     )
     resolved = ops.resolve_keys(
-        ops.unseen_admissions(staging, current.admissions),
+        staging.where(F.col("date_of_admission").isNotNull() & ~F.col("already_loaded")),
         patients_after,
         current.doctors.unionByName(doctors),
         current.hospitals.unionByName(hospitals),
         current.insurers.unionByName(insurers),
     )
-    facts = store.write_delta(
-        "admissions", load_id, ops.fact_rows(resolved, ops.next_id_base(current.admissions, "admission_id"))
-    )
+    last_id = store.last_admission_id()
+    facts = store.write_delta("admissions", load_id, ops.fact_rows(resolved, F.lit(last_id)))
 
     labelled = [frame.select(F.lit(name).alias("t")) for name, frame in (
         ("doctors", doctors), ("hospitals", hospitals), ("insurers", insurers), ("admissions", facts),
@@ -129,7 +140,7 @@ def load_upload(store: WarehouseStore, staged: DataFrame, upload_id: int, count_
         "staged_rows": stats["staged"], "inserted_facts": inserted["admissions"], "already_loaded": stats["already"],
         "undated": stats["undated"], "inserted_patients": inserted["patients"], "updated_patients": updated["patients"],
         "inserted_doctors": inserted["doctors"], "inserted_hospitals": inserted["hospitals"],
-        "inserted_insurers": inserted["insurers"],
+        "inserted_insurers": inserted["insurers"], "last_admission_id": last_id + inserted["admissions"],
     })
     return LoadResult(
         load_id, upload_id, True, "", staged_rows=stats["staged"], inserted_facts=inserted["admissions"],
@@ -142,27 +153,33 @@ def base_tables(inputs: Inputs) -> dict[str, DataFrame]:
     return {name: inputs.table(REPORTED_NAMES[name]) for name in TABLE_SCHEMAS}
 
 
-def cleaned_uploads(inputs: Inputs, out_dir: str, include_raw_files: bool = True, upload_id: int | None = None) -> DataFrame:
+def cleaned_uploads(inputs: Inputs, out_dir: str, include_raw_files: bool = True, upload_id: int | None = None,
+                    quarantine: bool = False, facts: DataFrame | None = None) -> DataFrame:
     """Clean every upload (or just `upload_id`) in one distributed pass and write the staging rows.
 
     Raw CSV files are parsed and cleaned with the parsed uploads; a file with a record that is
-    too long stages nothing. The table is sorted by upload_id within each file, so reading one
-    upload back skips the other row groups. Uploads are cleaned independently, so cleaning one
-    upload alone gives the same rows as cleaning all of them.
+    too long stages nothing. With `quarantine`, only faulty rows and such records are held back;
+    they are written beside the staging rows. With `facts`, rows that are facts already are marked.
+    The table is sorted by upload_id within each file, so reading one upload back skips the other
+    row groups. Uploads are cleaned independently, so cleaning one upload alone gives the same
+    rows as cleaning all of them.
     """
     batches = inputs.upload_batches
-    if include_raw_files:
-        rows, too_long = all_upload_rows(inputs)
-    else:
-        rows, too_long = inputs.upload_rows, None
+    parsed = csv_records(inputs) if include_raw_files else None
+    rows = inputs.upload_rows if parsed is None else all_upload_rows(inputs, parsed)
     if upload_id is not None:
         rows = rows.where(F.col("upload_id") == upload_id)
         batches = batches.where(F.col("upload_id") == upload_id)
     layout = clean_ops.header_layout(batches)
-    staged = clean_ops.UploadCleaning(rows, layout).staged()
-    if too_long is not None:
-        staged = staged.join(too_long.where(F.col("too_long")).select("upload_id"), "upload_id", "left_anti")
-    staged.sortWithinPartitions("upload_id").write.mode("errorifexists").parquet(out_dir)
+    plan = clean_ops.UploadCleaning(rows, layout, on_conflict="quarantine" if quarantine else "error")
+    staged = plan.staged()
+    if quarantine:
+        held_back_rows(plan, parsed).write.mode("errorifexists").parquet(f"{out_dir}-held-back")
+    elif parsed is not None:
+        staged = staged.join(parsed.where("too_long").select("upload_id").distinct(), "upload_id", "left_anti")
+    if facts is not None:
+        staged = ops.mark_loaded(staged, facts)
+    staged.select(*staging_columns()).sortWithinPartitions("upload_id").write.mode("errorifexists").parquet(out_dir)
     return inputs.spark.read.schema(STAGING_SCHEMA).parquet(out_dir)
 
 
@@ -226,38 +243,44 @@ def _existing(read) -> DataFrame | None:
         return None
 
 
-def backfill(spark: SparkSession, folder: str, root: str | None = None) -> WarehouseStore:
+@dataclass
+class Backfill:
+    """A finished backfill: the warehouse, and the rows of all uploads that were left to load."""
+
+    store: WarehouseStore
+    staged: DataFrame
+
+
+def backfill(spark: SparkSession, folder: str, root: str | None = None, quarantine: bool = False,
+             load: Callable[..., LoadResult] = load_upload) -> Backfill:
     """Load every upload in upload_id order, each onto the warehouse the earlier ones left.
 
-    Cleaning runs once for all uploads; the loads then run one after another, each reading
-    only its own upload's staging rows and writing only what it adds. With `root` naming the
-    folder of an earlier, interrupted backfill, its store and cleaned rows are reused and
-    uploads already recorded are skipped, so a restarted job continues where it stopped.
-    A load cut short before its audit row is simply attempted again.
+    Cleaning runs once for all uploads, and so does the comparison with the facts that stand before the
+    first load. The loads then run one after another, each reading only its own upload's staging rows and
+    what earlier loads added, and writing only what it adds itself. With `quarantine`, faulty rows are held
+    back instead of failing their upload. With `root` naming the folder of an earlier, interrupted backfill,
+    its store is reused and uploads already recorded are skipped, so a restarted job continues where it
+    stopped. A load cut short before its audit row is simply attempted again.
     """
     inputs = Inputs(spark, folder)
     root = root or fresh_work_dir(spark, "backfill")
     store = WarehouseStore(spark, f"{root}/warehouse", base_tables(inputs))
-    audit = _existing(store.audit_log)
-    if audit is None:
+    if _existing(store.audit_log) is None:
         store = WarehouseStore.create(spark, f"{root}/warehouse", base_tables(inputs))
-        done: set[int] = set()
-    else:
-        done = {r[0] for r in audit.where(F.col("upload_id").isNotNull()).select("upload_id").distinct().collect()}
+    since = store.next_load_id() - 1
     # Cleaning is deterministic, so a restarted backfill cleans again into a folder of its own
     # rather than trusting a write that may have been cut short.
-    staged_all = cleaned_uploads(inputs, f"{root}/cleaned-{store.attempt}")
+    staged_all = cleaned_uploads(inputs, f"{root}/cleaned-{store.attempt}", quarantine=quarantine, facts=store.table("admissions"))
     # One aggregate gives every upload's staged row count; an upload that stages nothing fails
     # without a staging pass of its own.
     staged_counts = staged_all.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n"))
+    done = store.audit_log().where(F.col("upload_id").isNotNull()).select("upload_id")
     uploads = (
-        inputs.upload_batches.select("upload_id").join(staged_counts, "upload_id", "left")
-        .select("upload_id", F.coalesce("n", F.lit(0)).alias("n")).orderBy("upload_id").collect()
+        inputs.upload_batches.select("upload_id").join(done, "upload_id", "left_anti").join(staged_counts, "upload_id", "left")
+        .select("upload_id", F.coalesce("n", F.lit(0)).alias("n")).orderBy("upload_id")
     )
     pending: list[dict] = []
-    for upload_id, staged_rows in uploads:
-        if upload_id in done:
-            continue
+    for upload_id, staged_rows in uploads.toLocalIterator():
         if staged_rows == 0:
             # Failed attempts change no table, so consecutive ones are recorded in one write,
             # still one audit row per upload and in upload_id order.
@@ -270,10 +293,11 @@ def backfill(spark: SparkSession, folder: str, root: str | None = None) -> Wareh
         if pending:
             store.record_many(pending)
             pending = []
-        load_upload(store, staged_all.where(F.col("upload_id") == upload_id), upload_id)
+        load(store, staged_all.where(F.col("upload_id") == upload_id), upload_id,
+             coordinate_policy="resolve" if quarantine else "error", since=since)
     if pending:
         store.record_many(pending)
-    return store
+    return Backfill(store, staged_all)
 
 
 def facts_with_attributes(store: WarehouseStore) -> DataFrame:
@@ -302,7 +326,7 @@ def facts_with_attributes(store: WarehouseStore) -> DataFrame:
 
 def load_all_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill every upload in arrival order; the facts it adds with their attributes."""
-    return facts_with_attributes(backfill(spark, folder))
+    return facts_with_attributes(backfill(spark, folder).store)
 
 
 def audit_by_upload(store: WarehouseStore) -> DataFrame:
@@ -319,4 +343,54 @@ def audit_by_upload(store: WarehouseStore) -> DataFrame:
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per upload of the backfill: whether it loaded, and the facts it added or found loaded."""
-    return audit_by_upload(backfill(spark, folder))
+    return audit_by_upload(backfill(spark, folder).store)
+
+
+def load_all_uploads_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill every upload, holding faulty rows back; the facts it adds with their attributes."""
+    return facts_with_attributes(backfill(spark, folder, quarantine=True).store)
+
+
+def load_twice(load: Callable[..., LoadResult]) -> Callable[..., LoadResult]:
+    """A load that runs `load` a second time on the warehouse it left."""
+
+    def twice(*args, **options) -> LoadResult:
+        load(*args, **options)
+        return load(*args, **options)
+
+    return twice
+
+
+def second_load_changes(store: WarehouseStore, uploads: DataFrame) -> DataFrame:
+    """What the second load of each upload changed, measured on the stored tables.
+
+    Every stored row carries the load that wrote it. A patient row of a second load is an update if it
+    differs from the patient's version before it, and a new member if there was none.
+    """
+    loads = store.audit_log().where("succeeded and upload_id is not null").groupBy("upload_id").agg(
+        F.min("load_id").alias("first_load"), F.max("load_id").alias("second_load")
+    )
+    deltas = {name: store.deltas(name) for name in TABLE_SCHEMAS}
+    facts = deltas["admissions"].groupBy("load_id").agg(F.count(F.lit(1)).alias("facts"))
+    members = reduce(DataFrame.unionByName, (deltas[name].select("load_id") for name in ("doctors", "hospitals", "insurers")))
+    values = ("patient_name", "gender", "blood_type")
+    versions = store.base["patients"].join(deltas["patients"].select("patient_id"), "patient_id", "left_semi").withColumn("load_id", F.lit(0))
+    versions = versions.unionByName(deltas["patients"]).select("patient_id", "load_id", F.struct(*values).alias("now"))
+    before = F.lag("now").over(Window.partitionBy("patient_id").orderBy("load_id"))
+    patients = versions.withColumn("before", before).where("load_id > 0")
+    members = members.unionByName(patients.where("before is null").select("load_id")).groupBy("load_id").agg(F.count(F.lit(1)).alias("members"))
+    updates = patients.where("before is not null and now <> before").groupBy("load_id").agg(F.count(F.lit(1)).alias("updates"))
+    found = uploads.select("upload_id").join(loads, "upload_id", "left")
+    for frame, column, load in ((facts, "facts", "first"), (facts, "facts", "second"), (members, "members", "second"), (updates, "updates", "second")):
+        counted = frame.select(F.col("load_id").alias(f"{load}_load"), F.col(column).alias(f"{load}_{column}"))
+        found = found.join(counted, f"{load}_load", "left")
+    counts = ("first_facts", "second_facts", "second_members", "second_updates")
+    return found.select(
+        F.col("upload_id").cast("bigint"), F.col("first_load").isNotNull().alias("loaded"), *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts)
+    )
+
+
+def reload_idempotence_report(spark: SparkSession, folder: str, load: Callable[..., LoadResult] = load_upload) -> DataFrame:
+    """Load every upload twice in a row; what each second load changed, which must be nothing."""
+    store = backfill(spark, folder, quarantine=True, load=load_twice(load)).store
+    return second_load_changes(store, Inputs(spark, folder).upload_batches)

@@ -7,7 +7,7 @@ staged AS (
               THEN TRY_CAST(k.hospital_latitude AS DECIMAL(12,6)) END AS hospital_latitude,
          CASE WHEN regexp_full_match(k.hospital_longitude, '[+-]?(\d+(\.\d*)?|\.\d+)')
               THEN TRY_CAST(k.hospital_longitude AS DECIMAL(12,6)) END AS hospital_longitude,
-         k.billing_value
+         k.billing_value, k.hospital_latitude AS latitude_text, k.hospital_longitude AS longitude_text
   FROM kept k
   WHERE NOT EXISTS (SELECT 1 FROM collisions c WHERE c.upload_id = k.upload_id)
 )

@@ -15,8 +15,8 @@ SELECT upload_id, source_admission_id, column_name, CAST(width AS INTEGER) AS wi
   UNION ALL SELECT upload_id, source_admission_id, 'test_results', length(test_results) FROM staged WHERE length(test_results) > 100
   UNION ALL SELECT upload_id, source_admission_id, 'billing_amount', floor(log10(abs(round(billing_value, 2)))) + 1 FROM staged
             WHERE abs(round(billing_value, 2)) >= 1e10
-  UNION ALL SELECT upload_id, source_admission_id, 'hospital_latitude', floor(log10(abs(hospital_latitude))) + 1 FROM staged
-            WHERE abs(hospital_latitude) >= 1e6
-  UNION ALL SELECT upload_id, source_admission_id, 'hospital_longitude', floor(log10(abs(hospital_longitude))) + 1 FROM staged
-            WHERE abs(hospital_longitude) >= 1e6
+  UNION ALL SELECT upload_id, source_admission_id, 'hospital_latitude', floor(log10(abs(round(latitude, 6)))) + 1 FROM (SELECT *, TRY_CAST(latitude_text AS DOUBLE) AS latitude FROM staged)
+            WHERE regexp_full_match(latitude_text, '[+-]?(\d+(\.\d*)?|\.\d+)') AND abs(round(latitude, 6)) >= 1e6
+  UNION ALL SELECT upload_id, source_admission_id, 'hospital_longitude', floor(log10(abs(round(longitude, 6)))) + 1 FROM (SELECT *, TRY_CAST(longitude_text AS DOUBLE) AS longitude FROM staged)
+            WHERE regexp_full_match(longitude_text, '[+-]?(\d+(\.\d*)?|\.\d+)') AND abs(round(longitude, 6)) >= 1e6
 )

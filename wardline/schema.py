@@ -95,8 +95,11 @@ TEXT_WIDTHS: dict[str, int] = {
 }
 
 # Numeric limits: billing is DECIMAL(12,2) (below 10^10), coordinates DECIMAL(12,6) (below 10^6).
-BILLING_LIMIT = 10**10
-COORDINATE_LIMIT = 10**6
+NUMBER_WIDTHS: dict[str, tuple[int, int]] = {  # decimals and integer digits
+    "billing_amount": (2, 10),
+    "hospital_latitude": (6, 6),
+    "hospital_longitude": (6, 6),
+}
 
 UNKNOWN_ID = -1
 UNKNOWN_NAME = "Unknown"
@@ -109,9 +112,9 @@ STAGING_SCHEMA = (
     "hospital string, insurance_provider string, billing_amount decimal(12,2), "
     "room_number string, admission_type string, discharge_date date, medication string, "
     "test_results string, hospital_latitude decimal(12,6), hospital_longitude decimal(12,6), "
-    "billing_value double"
+    "too_wide array<struct<column_name: string, width: int>>, already_loaded boolean"
 )
-# The staging columns a reader of staged admissions sees (billing_value is for the width check).
+# The staging columns a reader of staged admissions sees (the last two are for the load).
 STAGING_COLUMNS: tuple[str, ...] = ("upload_id", "source_admission_id", *ADMISSION_COLUMNS)
 
 PATIENTS_SCHEMA = (
