@@ -21,7 +21,7 @@ from wardline.llm.words import LOWER, WORD_BREAKS, Spans, Texts, mix, slices, sp
 UNKNOWN = "und"
 TRIGRAM_BINS = 1 << 15
 WORD_BINS = 1 << 14
-SLICE = 2_000_000  # bytes of text searched at a time; bounds the work arrays
+SLICE = 1_000_000  # bytes of text searched at a time; bounds the work arrays
 # First code points of the script ranges told apart; a range ends where the next begins.
 SCRIPTS = {
     0x0000: "Latin", 0x0370: "Greek", 0x0400: "Cyrillic", 0x0530: "Armenian", 0x0590: "Hebrew", 0x0600: "Arabic",

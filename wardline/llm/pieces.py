@@ -10,6 +10,7 @@ neighbours, so that piece is the one which fits the state where it begins.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -25,6 +26,7 @@ from wardline.llm.words import Texts, hashes, ragged, slices
 MARK = "▁"
 SLICE = 1_000_000  # bytes of text encoded at a time; bounds the work arrays
 CACHED = 300_000  # marked words a worker remembers
+CACHED_PAIRS = 1_000_000  # neighbours whose fit a worker remembers
 
 
 @dataclass
@@ -40,8 +42,9 @@ class Vocabulary:
     bytes_at: list[int]
     texts: list[bytes]
     stems: dict[str, int] = field(default_factory=dict)
-    fits: dict[tuple[int, int], bool] = field(default_factory=dict)
+    fits: dict[int, bool] = field(default_factory=dict)
     cache: dict[int, bytes] = field(default_factory=dict)
+    name: str = ""
 
     def merges(self, text: str) -> list[str]:
         """The text's pieces after all merges, best score first, leftmost first among equals."""
@@ -59,16 +62,30 @@ class Vocabulary:
 
     def follows(self, before: int, before_text: str, piece: int, text: str) -> bool:
         """Whether the merges leave these two neighbours (before -1: this piece alone) as they are."""
-        known = self.fits.get((before, piece))
+        pair = (before + 1) * len(self.texts) + piece
+        known = self.fits.get(pair)
         if known is None:
             wanted = [text] if before < 0 else [before_text, text]
             known = self.merges("".join(wanted)) == wanted
-            if len(self.fits) > 2_000_000:
+            if len(self.fits) > CACHED_PAIRS:
                 self.fits.clear()
-            self.fits[before, piece] = known
+            self.fits[pair] = known
         return known
 
 
+_learned: dict[str, tuple[dict, dict]] = {}
+
+
+def keep_learned(vocabulary: Vocabulary) -> None:
+    """Go on with what earlier tasks of this worker learned about the same model; one model is kept."""
+    if not vocabulary.name:
+        return
+    if vocabulary.name not in _learned:
+        _learned.clear()
+        _learned[vocabulary.name] = (vocabulary.fits, vocabulary.cache)
+    vocabulary.fits, vocabulary.cache = _learned[vocabulary.name]
+
+
 def load_vocabulary(model_file: str) -> Vocabulary:
     """Read a unigram or BPE model that keeps texts as they are, with byte pieces for unknown characters."""
     from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -94,7 +111,8 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     if any(MARK in p.lstrip(MARK) or "\n" in p for p in ids):
         raise ValueError("the model has pieces that reach over word ends")
     stems = {p[:i]: -1 for p in ids for i in range(1, len(p))} | ids
-    return Vocabulary(proto.trainer_spec.model_type == 2, ids, [model.get_score(i) for i in range(len(model))], bytes_at, texts, stems)
+    scores, name = [model.get_score(i) for i in range(len(model))], hashlib.sha256(proto.SerializeToString()).hexdigest()
+    return Vocabulary(proto.trainer_spec.model_type == 2, ids, scores, bytes_at, texts, stems, name=name)
 
 
 def encode_sorted(words: Iterable[str], vocabulary: Vocabulary) -> Iterator[list[int]]:
@@ -105,7 +123,7 @@ def encode_sorted(words: Iterable[str], vocabulary: Vocabulary) -> Iterator[list
     from which its end is still the beginning of some piece.
     """
     stems, scores, bpe, fits = vocabulary.stems, vocabulary.scores, vocabulary.bpe, vocabulary.fits
-    unknown = min(scores) - 10
+    unknown, width = min(scores) - 10, len(vocabulary.texts)
     starts, pieces, totals = [0], [-1], [0.0]
     alive: list[list[tuple[int, str]]] = [[]]
     last = ""
@@ -129,7 +147,7 @@ def encode_sorted(words: Iterable[str], vocabulary: Vocabulary) -> Iterator[list
                     continue
                 if bpe:
                     before = pieces[begin]
-                    fit = fits.get((before, piece))
+                    fit = fits.get((before + 1) * width + piece)
                     if fit is None:
                         fit = vocabulary.follows(before, word[starts[begin] : begin], piece, stem)
                     if fit:
@@ -215,6 +233,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     space, none = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_learned(vocabulary)
         for batch in batches:
             column = batch.column("text").cast(pa.large_string())
             spaced = pc.if_else(pc.greater(pc.binary_length(column), 0), pc.binary_join_element_wise(space, column, none, null_handling="skip"), column)
