@@ -16,7 +16,7 @@ so the work is spread over the cluster no matter how the rows fall into uploads:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import parsing, text
@@ -116,7 +116,7 @@ def header_layout(batches: DataFrame) -> DataFrame:
     Header names split at every comma; spaces become '_' and the name is lower-cased with no
     trimming. missing_required is alphabetical; unknown_columns keeps header order.
     """
-    header = F.regexp_replace(F.col("header_line"), "^\ufeff", "")
+    header = F.regexp_replace(F.coalesce("header_line", F.lit("")), "^\ufeff", "")
     names = F.transform(F.split(header, ",", -1), text.normalize_header_name)
     known = F.array(*[F.lit(c) for c in ADMISSION_COLUMNS])
     laid = batches.select("upload_id", names.alias("header_names"))
@@ -198,7 +198,7 @@ def key_collisions(kept: DataFrame) -> DataFrame:
     )
 
 
-def typed_staging(kept: DataFrame) -> DataFrame:
+def typed_staging(kept: DataFrame, *extra: str) -> DataFrame:
     """Kept rows in staging types: billing to cents, coordinates to DECIMAL(12,6).
 
     too_wide lists the values that don't fit their warehouse columns, judged before the casts;
@@ -226,6 +226,7 @@ def typed_staging(kept: DataFrame) -> DataFrame:
         parsing.parse_coordinate(F.col("hospital_longitude")).alias("hospital_longitude"),
         quality.too_wide_values().alias("too_wide"),
         F.lit(False).alias("already_loaded"),
+        *extra,
     )
 
 
@@ -277,11 +278,10 @@ class UploadCleaning:
 
     def judged_rows(self) -> DataFrame:
         """Kept rows with the reasons to hold them back, alphabetically: key_collision and the columns too wide."""
-        colliding = self.collisions.select("upload_id", "source_admission_id", F.array(F.lit("key_collision")).alias("_shared"))
+        same_key = F.count(F.lit(1)).over(Window.partitionBy("upload_id", "source_admission_id"))
+        shared = F.array_compact(F.array(F.when(same_key > 1, F.lit("key_collision"))))
         wide = F.transform(quality.too_wide_values(), lambda v: v["column_name"])
-        return self.kept.join(colliding, ["upload_id", "source_admission_id"], "left").withColumn(
-            "reasons", F.array_sort(F.concat(wide, F.coalesce("_shared", F.array().cast("array<string>"))))
-        ).drop("_shared")
+        return self.kept.withColumn("reasons", F.array_sort(F.concat(wide, shared)))
 
     def held_back(self) -> DataFrame:
         """The faulty kept rows: upload_id, row_no, source_admission_id and reasons."""

@@ -36,13 +36,14 @@ def all_upload_rows(inputs: Inputs, parsed: DataFrame) -> DataFrame:
     return inputs.upload_rows.select(*ROW_COLUMNS).unionByName(parsed.where(~F.col("too_long")).select(*ROW_COLUMNS))
 
 
-def held_back_rows(plan: ops.UploadCleaning, parsed: DataFrame | None = None) -> DataFrame:
+def held_back_rows(plan: ops.UploadCleaning, parsed: DataFrame | None = None, held: DataFrame | None = None) -> DataFrame:
     """Rows that a quarantine load holds back, with their reasons and their cells as received.
 
     `parsed` adds the CSV records with more fields than their header, for uploads whose header is fine.
+    `held` gives the plan's faulty rows when they are computed already.
     """
     columns = ("upload_id", "row_no", "source_admission_id", "reasons", *ADMISSION_COLUMNS)
-    held = plan.rows.join(plan.held_back(), ["upload_id", "row_no"]).select(*columns).dropDuplicates(["upload_id", "row_no"])
+    held = plan.rows.join(plan.held_back() if held is None else held, ["upload_id", "row_no"]).select(*columns).dropDuplicates(["upload_id", "row_no"])
     if parsed is not None:
         long = parsed.where("too_long").join(plan.layout.where("columns_ok").select("upload_id"), "upload_id", "left_semi")
         held = held.unionByName(long.withColumns({

@@ -18,7 +18,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,10 +171,16 @@ def cleaned_uploads(inputs: Inputs, out_dir: str, include_raw_files: bool = True
         batches = batches.where(F.col("upload_id") == upload_id)
     layout = clean_ops.header_layout(batches)
     plan = clean_ops.UploadCleaning(rows, layout, on_conflict="quarantine" if quarantine else "error")
-    staged = plan.staged()
     if quarantine:
-        held_back_rows(plan, parsed).write.mode("errorifexists").parquet(f"{out_dir}-held-back")
-    elif parsed is not None:
+        extra = ("row_no", "reasons")
+        clean_ops.typed_staging(plan.judged_rows(), *extra).write.mode("errorifexists").parquet(f"{out_dir}-judged")
+        judged = inputs.spark.read.schema(f"{STAGING_SCHEMA}, row_no int, reasons array<string>").parquet(f"{out_dir}-judged")
+        held = judged.where(F.size("reasons") > 0).select("upload_id", "source_admission_id", *extra)
+        held_back_rows(plan, parsed, held).write.mode("errorifexists").parquet(f"{out_dir}-held-back")
+        staged = judged.where(F.size("reasons") == 0)
+    else:
+        staged = plan.staged()
+    if not quarantine and parsed is not None:
         staged = staged.join(parsed.where("too_long").select("upload_id").distinct(), "upload_id", "left_anti")
     if facts is not None:
         staged = ops.mark_loaded(staged, facts)
@@ -231,18 +236,6 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return load_warehouse_on(spark, folder, first_upload_id(Inputs(spark, folder)))
 
 
-def _existing(read) -> DataFrame | None:
-    """The DataFrame `read` returns, or None when its folder does not exist yet."""
-    try:
-        frame = read()
-        frame.columns
-        return frame
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 @dataclass
 class Backfill:
     """A finished backfill: the warehouse, and the rows of all uploads that were left to load."""
@@ -264,9 +257,7 @@ def backfill(spark: SparkSession, folder: str, root: str | None = None, quaranti
     """
     inputs = Inputs(spark, folder)
     root = root or fresh_work_dir(spark, "backfill")
-    store = WarehouseStore(spark, f"{root}/warehouse", base_tables(inputs))
-    if _existing(store.audit_log) is None:
-        store = WarehouseStore.create(spark, f"{root}/warehouse", base_tables(inputs))
+    store = WarehouseStore.open(spark, f"{root}/warehouse", base_tables(inputs))
     since = store.next_load_id() - 1
     # Cleaning is deterministic, so a restarted backfill cleans again into a folder of its own
     # rather than trusting a write that may have been cut short.

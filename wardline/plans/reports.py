@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.operators import reports as ops
+from wardline.operators import slices, stays
 from wardline.sources.tables import Inputs
 
 
@@ -80,3 +84,37 @@ def approx_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_member_usage(spark: SparkSession, folder: str) -> DataFrame:
     """How many facts point at each dimension's Unknown member."""
     return ops.unknown_member_usage(Inputs(spark, folder).admissions)
+
+
+def revenue_by_period(spark: SparkSession, folder: str, date_roles: tuple[str, ...] = tuple(slices.DATE_ROLES),
+                      grains: tuple[str, ...] = slices.GRAINS) -> DataFrame:
+    """Revenue by day, month, quarter and year, by admission and by discharge date, or by those chosen."""
+    return slices.revenue_by_period(Inputs(spark, folder).admissions, date_roles, grains)
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions, patients, revenue and stay for every combination of period, hospital, gender and age band."""
+    tables = Inputs(spark, folder)
+    return slices.dashboard_cube(tables.admissions, tables.patients, tables.doctors, tables.hospitals, tables.insurers)
+
+
+def overlapping_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients recorded in two beds at once."""
+    return stays.overlapping_stays(Inputs(spark, folder).admissions)
+
+
+def readmission_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of stays followed by a readmission within 30 days, per hospital and condition."""
+    return stays.readmission_rates(Inputs(spark, folder).admissions)
+
+
+def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's overlapping or back-to-back stays as one episode."""
+    return stays.care_episodes(Inputs(spark, folder).admissions)
+
+
+def census_forecast(spark: SparkSession, folder: str, cutoff: datetime.date | None = None) -> DataFrame:
+    """Occupied beds for the 28 days after the cut-off, by default those before the last admission."""
+    facts = Inputs(spark, folder).admissions
+    cutoff = cutoff or facts.agg(F.date_sub(F.max("admission_date"), 28)).first()[0]
+    return stays.census_forecast(facts, cutoff or datetime.date.today())
