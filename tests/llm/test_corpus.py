@@ -244,6 +244,12 @@ def test_scores_equal_plain_counts(docs, rows):
     assert np.allclose((10.0**chances).sum(axis=1), 1, atol=1e-4)
 
 
+def test_an_end_token_that_tasks_do_not_hold_counts_once(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "LOOKED_UP", 0)
+    texts = spark.createDataFrame([(i, "" if i else "one two") for i in range(60)], "doc_id long, text string")
+    assert all(r.score <= 0 for r in scoring.score_texts(texts, texts).collect())
+
+
 def test_mixing_meets_its_limit_and_loses_nothing(docs, rows):
     used = mixing.mix_sources(docs, max_passes=1.5, block_tokens=500)
     turns = Counter(r.doc_id for r in used.collect())

@@ -182,11 +182,14 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
         scored.select("row", F.explode("rare").alias("word"))
         .join(counts.table.select("word", "n"), "word", "left")
         .groupBy("row")
-        .agg(F.sum(F.log10(amount + SMOOTH)).alias("more"), F.sum((amount > 0).cast("long")).alias("known"))
+        .agg(
+            F.sum(F.log10(amount + SMOOTH)).alias("more"), F.sum((amount > 0).cast("long")).alias("known"),
+            F.sum(F.when(F.col("word") != END, F.log10(amount + SMOOTH))).alias("within"),  # the end has a symbol of its own
+        )
     )
     more = F.coalesce("more", F.lit(0.0))
     return scored.drop("rare").join(rest, "row", "left").select(
-        *kept, "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), "train_tokens", (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score")
+        *kept, "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), "train_tokens", (F.col("base_score") + more).alias("base_score"), (F.col("score") + F.coalesce("within", F.lit(0.0))).alias("score")
     )
 
 
