@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators import cleaning as clean_ops
 from wardline.operators import warehouse as ops
+from wardline.operators.members import DIMENSIONS, name_kept_members
 from wardline.plans.cleaning import all_upload_rows, csv_records, held_back_rows
 from wardline.plans.store import REPORTED_NAMES, TABLE_SCHEMAS, WarehouseStore, staging_columns
 from wardline.schema import STAGING_SCHEMA, UNKNOWN_ID, UNKNOWN_NAME, UNKNOWN_PATIENT_KEY
@@ -93,6 +94,8 @@ def load_upload(store: WarehouseStore, staged: DataFrame, upload_id: int, count_
     load_id = store.next_load_id()
     current = store.snapshot()
     facts = current.admissions if since is None else store.deltas("admissions").where(F.col("load_id") > since)
+    if store.aliases is not None:
+        staged = name_kept_members(staged, store.aliases, {name: current.table(name) for name in DIMENSIONS})
     staging = store.write_staging(ops.mark_loaded(staged, facts))
     rows_before = {name: _count(current.table(name)) for name in TABLE_SCHEMAS} if count_before else {}
     stats = _staging_stats(staging)
