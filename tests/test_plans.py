@@ -63,3 +63,12 @@ def test_facts_stay_in_place_when_an_upload_is_checked(spark, tmp_path):
         assert unseen.count() == 10
     finally:
         spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize("query", [reports.daily_census, reports.revenue_by_month, reports.revenue_by_discharge_quarter], ids=lambda q: q.__name__)
+def test_reports_over_time_scan_the_facts_once(spark, sf0001, query):
+    frame = query(spark, sf0001)
+    frame.collect()  # exchanges are reused only while the plan runs
+    final = plan_text(frame).split("== Initial Plan ==")[0]
+    tree = final.split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1, tree

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.operators.slices import MONEY, revenue_by_period
 from wardline.schema import UNKNOWN_ID
 
-MONEY = "decimal(22,2)"
-
 
 def admissions_star(facts: DataFrame, patients: DataFrame, doctors: DataFrame, hospitals: DataFrame, insurers: DataFrame) -> DataFrame:
     """Every fact with its patient, doctor, hospital and insurer attributes (inner joins on ids).
@@ -59,70 +58,35 @@ def calendar_dimension(facts: DataFrame) -> DataFrame:
     )
 
 
-def _period_series(facts: DataFrame, date_col: str, unit: str) -> DataFrame:
-    """Gap-free first days of each month or quarter between the bounds of a date column."""
-    start = F.trunc(F.min(date_col), unit)
-    end = F.trunc(F.max(date_col), unit)
-    step = F.expr("INTERVAL 3 MONTH") if unit == "quarter" else F.expr("INTERVAL 1 MONTH")
-    bounds = facts.where(F.col(date_col).isNotNull()).select(start.alias("lo"), end.alias("hi")).where(F.col("lo").isNotNull())
-    return bounds.select(F.explode(F.sequence("lo", "hi", step)).alias("period_start"))
-
-
-def _with_previous_and_ytd(periods: DataFrame) -> DataFrame:
-    ordered = Window.orderBy("period_start")
-    year_to_date = Window.partitionBy(F.year("period_start")).orderBy("period_start").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return periods.withColumns({
-        "previous_billing": F.lag("billing").over(ordered).cast(MONEY),
-        "ytd_billing": F.sum("billing").over(year_to_date).cast(MONEY),
-    })
-
-
 def revenue_by_month(facts: DataFrame) -> DataFrame:
-    """Admissions and billing per admission month, with the previous month and year to date.
-
-    The per-month totals are tiny, so the final windows run over one row per month.
-    """
-    monthly = facts.groupBy(F.trunc("admission_date", "month").alias("period_start")).agg(
-        F.count(F.lit(1)).alias("admissions"), F.sum("billing_amount").alias("billing")
-    )
-    filled = _period_series(facts, "admission_date", "month").join(monthly, "period_start", "left").select(
-        "period_start",
-        F.coalesce("admissions", F.lit(0)).cast("bigint").alias("admissions"),
-        F.coalesce("billing", F.lit(0)).cast(MONEY).alias("billing"),
-    )
-    return _with_previous_and_ytd(filled).select(
-        F.col("period_start").alias("month_start"), "admissions", "billing", "previous_billing", "ytd_billing"
+    """Admissions and billing per admission month, with the previous month and year to date."""
+    return revenue_by_period(facts, ("admission",), ("month",)).select(
+        F.col("period_start").alias("month_start"), F.col("facts").alias("admissions"), "billing", "previous_billing", "ytd_billing"
     )
 
 
 def revenue_by_discharge_quarter(facts: DataFrame) -> DataFrame:
     """Discharges and billing per discharge quarter, with the previous quarter and year to date."""
-    discharged = facts.where(F.col("discharge_date").isNotNull())
-    quarterly = discharged.groupBy(F.trunc("discharge_date", "quarter").alias("period_start")).agg(
-        F.count(F.lit(1)).alias("discharges"), F.sum("billing_amount").alias("billing")
-    )
-    filled = _period_series(discharged, "discharge_date", "quarter").join(quarterly, "period_start", "left").select(
-        "period_start",
-        F.coalesce("discharges", F.lit(0)).cast("bigint").alias("discharges"),
-        F.coalesce("billing", F.lit(0)).cast(MONEY).alias("billing"),
-    )
-    return _with_previous_and_ytd(filled).select(
+    return revenue_by_period(facts, ("discharge",), ("quarter",)).select(
         F.year("period_start").alias("year"), F.quarter("period_start").alias("quarter"),
-        "discharges", "billing", "previous_billing", "ytd_billing",
+        F.col("facts").alias("discharges"), "billing", "previous_billing", "ytd_billing",
     )
 
 
-def length_of_stay_summary(star: DataFrame) -> DataFrame:
-    """Count, total, mean and longest stay per hospital name and medical condition."""
-    return star.groupBy("hospital_name", "medical_condition").agg(
-        F.count(F.lit(1)).alias("admissions"),
-        F.sum("length_of_stay").cast("bigint").alias("total_stay"),
-        F.max("length_of_stay").cast("int").alias("max_stay"),
+def length_of_stay_summary(star: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Count, total, mean and longest stay per hospital name and medical condition.
+
+    Facts are grouped by hospital id; names, which hospitals may share, are joined to the groups.
+    """
+    by_id = star.groupBy("hospital_id", "medical_condition").agg(
+        F.count(F.lit(1)).alias("admissions"), F.sum("length_of_stay").alias("total_stay"), F.max("length_of_stay").alias("max_stay")
+    )
+    named = by_id.join(hospitals.select("hospital_id", "hospital_name"), "hospital_id")
+    return named.groupBy("hospital_name", "medical_condition").agg(
+        F.sum("admissions").alias("admissions"), F.sum("total_stay").alias("total_stay"), F.max("max_stay").alias("max_stay")
     ).select(
         "hospital_name", "medical_condition", "admissions", "total_stay",
-        (F.col("total_stay") / F.col("admissions")).cast("double").alias("mean_stay"), "max_stay",
+        (F.col("total_stay") / F.col("admissions")).cast("double").alias("mean_stay"), F.col("max_stay").cast("int").alias("max_stay"),
     )
 
 
@@ -153,19 +117,23 @@ def patient_flow(facts: DataFrame) -> DataFrame:
 def daily_census(facts: DataFrame) -> DataFrame:
     """Occupied beds per hospital and day over the whole calendar, zero days included.
 
-    Occupancy is the running sum of admissions minus stay ends. The grid is built per
-    hospital with `sequence` between the global bounds (scalar subqueries), and the running
-    sum runs over one row per hospital and day.
+    Occupancy is the running sum of admissions minus stay ends. Each day with a change stands for the days
+    until the next one, and a hospital's first also for those before it. The calendar's bounds come from
+    the same counts per hospital and day, so the facts are scanned once.
     """
-    first_day = facts.select(F.min("admission_date")).scalar()
-    last_day = facts.select(F.max(_stay_end(facts))).scalar()
-    hospitals = facts.select("hospital_id").distinct()
-    grid = hospitals.select("hospital_id", _days(first_day, last_day).alias("day"))
-    changes = patient_flow(facts).select("hospital_id", "day", "net")
-    running = Window.partitionBy("hospital_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return grid.join(changes, ["hospital_id", "day"], "left").select(
-        "hospital_id", "day",
-        F.sum(F.coalesce("net", F.lit(0))).over(running).cast("bigint").alias("occupied"),
+    changes = patient_flow(facts).where("day is not null")
+    # Both counts are read here too, so that Spark sees the same aggregate and runs it once.
+    bounds = changes.where("admissions + discharges > 0").agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
+    series = Window.partitionBy("hospital_id").orderBy("day")
+    running = changes.select(
+        "hospital_id", "day", bounds.alias("calendar"),
+        F.sum("net").over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("occupied"),
+        F.lag("day").over(series).alias("previous"), F.lead("day").over(series).alias("following"),
+    )
+    start = F.when(F.col("previous").isNull(), F.col("calendar.first")).otherwise(F.col("day"))
+    end = F.coalesce(F.date_sub("following", 1), "calendar.last")
+    return running.select("hospital_id", F.col("day").alias("changed"), "occupied", _days(start, end).alias("day")).select(
+        "hospital_id", "day", F.when(F.col("day") < F.col("changed"), F.lit(0)).otherwise(F.col("occupied")).cast("bigint").alias("occupied")
     )
 
 
@@ -184,21 +152,16 @@ def peak_census_by_hospital(census: DataFrame) -> DataFrame:
     )
 
 
-def hospital_geo_summary(star: DataFrame) -> DataFrame:
+def hospital_geo_summary(star: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Admissions, billing and mean stay per hospital with coordinates (NULL for Unknown)."""
-    unknown = F.col("hospital_id") == UNKNOWN_ID
+    known = F.col("hospital_id") != UNKNOWN_ID
     summary = star.groupBy("hospital_id").agg(
-        F.min("hospital_name").alias("hospital_name"),
-        F.min("hospital_latitude").alias("hospital_latitude"),
-        F.min("hospital_longitude").alias("hospital_longitude"),
         F.count(F.lit(1)).alias("admissions"),
         F.sum("billing_amount").cast(MONEY).alias("billing"),
         F.avg("length_of_stay").cast("double").alias("mean_stay"),
     )
-    return summary.select(
-        "hospital_id", "hospital_name",
-        F.when(~unknown, F.col("hospital_latitude")).alias("hospital_latitude"),
-        F.when(~unknown, F.col("hospital_longitude")).alias("hospital_longitude"),
+    return summary.join(hospitals, "hospital_id").select(
+        "hospital_id", "hospital_name", *(F.when(known, F.col(c)).alias(c) for c in ("hospital_latitude", "hospital_longitude")),
         "admissions", "billing", "mean_stay",
     )
 
@@ -211,14 +174,14 @@ def demographic_summary(star: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_hospital_month(star: DataFrame) -> DataFrame:
+def revenue_by_hospital_month(star: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Billing, admissions and total stay per hospital and admission month."""
-    return star.groupBy("hospital_id", F.trunc("admission_date", "month").alias("month_start")).agg(
-        F.min("hospital_name").alias("hospital_name"),
+    monthly = star.groupBy("hospital_id", F.trunc("admission_date", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("admissions"),
         F.sum("billing_amount").cast(MONEY).alias("billing"),
         F.sum("length_of_stay").cast("bigint").alias("total_stay"),
     )
+    return monthly.join(hospitals, "hospital_id").select("hospital_id", "month_start", "hospital_name", "admissions", "billing", "total_stay")
 
 
 def approx_stay_percentiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:

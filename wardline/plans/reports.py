@@ -38,7 +38,8 @@ def revenue_by_discharge_quarter(spark: SparkSession, folder: str) -> DataFrame:
 
 def length_of_stay_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Stay statistics per hospital and medical condition."""
-    return ops.length_of_stay_summary(star(Inputs(spark, folder)))
+    tables = Inputs(spark, folder)
+    return ops.length_of_stay_summary(star(tables), tables.hospitals)
 
 
 def patient_flow(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +59,8 @@ def peak_census_by_hospital(spark: SparkSession, folder: str) -> DataFrame:
 
 def hospital_geo_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Admissions, billing and mean stay per hospital with coordinates."""
-    return ops.hospital_geo_summary(star(Inputs(spark, folder)))
+    tables = Inputs(spark, folder)
+    return ops.hospital_geo_summary(star(tables), tables.hospitals)
 
 
 def demographic_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +70,8 @@ def demographic_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_hospital_month(spark: SparkSession, folder: str) -> DataFrame:
     """Billing, admissions and stay per hospital and admission month."""
-    return ops.revenue_by_hospital_month(star(Inputs(spark, folder)))
+    tables = Inputs(spark, folder)
+    return ops.revenue_by_hospital_month(star(tables), tables.hospitals)
 
 
 def approx_stay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
