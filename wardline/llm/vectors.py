@@ -128,17 +128,18 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, target_recall: float =
 
     Vectors link when their labels are equal and their cosine is at least `least`. A null label or
     embedding, a null or non-finite component and a zero vector link with nothing; so do vectors of
-    different lengths. Exact copies are indexed once and count as links of each other. Other columns
-    are ignored.
+    different lengths. Exact copies are indexed once and count as links of each other. A row given twice
+    counts once and gets two equal rows. The codebooks are fitted to a sample of SAMPLE vectors; all
+    vectors are indexed. Other columns are ignored.
     """
     raw = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast("array<double>").alias("embedding"))
     sound = F.col("label").isNotNull() & (F.size("embedding") > 0) & F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("embedding", lambda v: v != 0)
     key = F.when(F.coalesce(sound, F.lit(False)) & F.col("vec_id").isNotNull(), F.struct("label", F.size("embedding").alias("width"), F.xxhash64("embedding").alias("h"), F.xxhash64(F.lit(1), "embedding").alias("g")))
     keyed = raw.select("vec_id", key.alias("key"), "embedding")
-    copies = written(keyed.where("key is not null").groupBy("key").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vector-copies")
+    copies = written(keyed.where("key is not null").groupBy("key").agg(F.min("vec_id").alias("node"), F.count_distinct("vec_id").alias("copies")), "vector-copies")
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v * v))
     unit = F.transform("embedding", lambda v: v / F.col("length"))
-    nodes = keyed.join(copies.select("node", "copies"), F.col("vec_id") == F.col("node")).withColumn("length", length)
+    nodes = keyed.join(copies.withColumn("vec_id", F.col("node")), ["vec_id", "key"]).dropDuplicates(["vec_id", "key"]).withColumn("length", length)
     nodes = written(nodes.select("node", "copies", "key.label", "key.width", unit.alias("unit")), "vector-nodes")
 
     widths = nodes.groupBy("width").agg(F.count("*").alias("n"), F.count_distinct("label").alias("labels")).orderBy(F.desc("n"), "width").limit(1).collect()
