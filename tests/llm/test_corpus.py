@@ -106,6 +106,12 @@ def test_vectors_equal_brute_force(spark):
     assert vectors.near_vectors(empty).count() == 0
 
 
+def test_vectors_given_twice_count_once(spark):
+    rows = [(1, [1.0, 0.0, 0.1], 0), (2, [1.0, 0.0, 0.1], 0), (3, [1.0, 0.01, 0.1], 0), (4, [0.0, 1.0, 0.0], 0)]
+    found = vectors.near_vectors(spark.createDataFrame(rows + rows[:1] * 2 + rows[2:3], "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 2, 1)] * 3 + [(2, 2, 1)] + [(3, 2, 1)] * 2 + [(4, 0, 4)]
+
+
 def test_passages_found_between_documents(spark):
     rng = random.Random(9)
     fresh = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
@@ -283,11 +289,42 @@ def test_page_text_by_markup_and_by_difference(spark):
     "<article>one two three</article><div class=sidebar><article>teaser</article></div>",
     "<p>one two three</p><div class=comments><article>a long comment about the text</article></div>",
     "<article>one two three<form>Your name</form></article><form>Search</form>",
+    "<article><p class=ad>buy now<p>one two three</article>",
+    "<article><ul><li class='share'>send<li>one<ul><li>two</ul><li>three</ul></article>",
+    "<article><table><tr><td class=ad>buy<td>one<tr class=promo><td>buy<tr><td>two</table><dl><dt class=ad-slot>buy<dd>three</dl></article>",
+    "<article><p class='navy'>one<p class='social-policy'>two<p>three</article>",
+    "<article><div class='article-header'><h1>one</h1></div>two three</article>",
+    "<div class='comments-closed'><article>one two three</article></div>",
+    "<div class='site-header'>Site</div><p>one two three</p><div id=comment-list>me too</div><div class='col footer_2'>f</div>",
 ])
 def test_layout_containers_keep_the_text(source):
     assert pages.main_text(pages.Page("h", "1", *pages.text_lines(source), set())) == "one two three"
 
 
+def test_common_lines_are_longest():
+    rng = random.Random(3)
+    for _ in range(200):
+        a, b = ([rng.choice("abcde") for _ in range(rng.randrange(9))] for _ in "ab")
+        i, j = pages.common_lines(a, b)
+        assert [a[x] for x in i] == [b[x] for x in j] and i == sorted(set(i)) and j == sorted(set(j))
+        runs = {()}
+        for x in a:
+            runs |= {(*r, x) for r in runs}
+        within = lambda r: all(x in rest for rest in [iter(b)] for x in r)
+        assert len(i) == max(len(r) for r in runs if within(r))
+
+
+def test_sites_without_marked_articles_are_told_apart_by_difference():
+    # Made-up sites whose markup says nothing about the parts of a page.
+    rng = random.Random(12)
+    for site in range(5):
+        before, after = ([f"<div>{prose(rng, 'en', rng.randint(1, 12))} {site}</div>" for _ in range(rng.randint(1, 6))] for _ in range(2))
+        texts = [[prose(rng, "de", rng.randint(5, 60)) for _ in range(rng.randint(1, 9))] for _ in range(8)]
+        sources = ["".join([*before, *(f"<p>{p}" for p in text), *after]) for text in texts]
+        parsed = [pages.Page("h", str(i), *pages.text_lines(source), set()) for i, source in enumerate(sources)]
+        assert [pages.main_text(p) for p in pages.compared(iter(parsed))] == [" ".join(text) for text in texts]
+
+
 def test_pages_crawled_twice_keep_their_text(spark):
     # Made-up pages without a marked article; some were crawled twice or under two query strings.
     page = "<body><p>Site name</p><p>{}</p><p>All rights reserved</p></body>"

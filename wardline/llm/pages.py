@@ -2,8 +2,9 @@
 
 Pages of one host share a template. Each page is laid beside the pages whose URL paths sort next to
 its own, their text lines are aligned by longest common subsequence, and the lines they share are
-template text. Copies of a page tell nothing about its template, so they are passed over. Lines that the markup puts inside the article stay even when shared, because pages
-do carry copies of one article; lines in menus, adverts and the like go even when unique.
+template text. Copies of a page tell nothing about its template, so they are passed over. Lines that
+the markup puts inside the article stay even when shared, because pages do carry copies of one
+article; lines in menus, adverts and the like go even when unique.
 """
 
 from __future__ import annotations
@@ -29,15 +30,35 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code del dfn em font i ins
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
 CHROME = frozenset("nav header footer aside menu dialog".split())
-CHROME_NAMES = re.compile(
-    r"(?:^|[\s_\-\"'])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner\w*|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side-bar|footer\w*|header|masthead|cookies?|consent|"
-    r"notices?|newsletter\w*|subscribe\w*|popup\w*|modal|share|social|related|comments?|comment-?list|replies|respond|disqus\w*)(?:$|[\s_\-\"'])",
-    re.I,
+# Tags that end, by starting, the tags given first; those given second are not looked beyond.
+ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})),
+    "tr": ({"tr"}, {"table"}),
+    "option": ({"option"}, {"datalist"}),
+}
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre search section table ul".split()
 )
+
+
+def whole_names(words: str) -> re.Pattern:
+    """Matches class names that end in one of the words, or in one and a word for a box or its place."""
+    box = r"lists?|items?|box|bar|links?|buttons?|area|section|container|wrap|wrapper|inner|content|block|widget|slot|unit|panel|form|signup|group|thread|top|bottom|left|right|\d+"
+    return re.compile(rf"(?<!\S)(?:[^\s_-]+[_-]+)*(?:{words})(?:[_-]*(?:{box}))*(?!\S)", re.I)
+
+
+# Containers whose articles are other people's or other pages' texts.
+FOREIGN = r"ads?|adverts?|advertisements?|advertising|sponsors?|sponsored|promos?|promotions?|promoted|related|comments?|replies|respond|disqus"
+FOREIGN_NAMES = whole_names(FOREIGN)
+BESIDE = (
+    r"banners?|nav|navigation|menus?|breadcrumbs?|side-?bars?|footers?|cookies?|consent|notices?|newsletters?|subscribe|subscription|pop-?ups?|modal|shar(?:e|ing)|social"
+)
+CHROME_IN_ARTICLE = whole_names(f"{FOREIGN}|{BESIDE}")  # an article has a header of its own
+CHROME_NAMES = whole_names(f"{FOREIGN}|{BESIDE}|headers?|masthead")
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 LAYOUT_NAMES = re.compile(r"(?<!\S)(?:no|has|with)-\S*", re.I)  # they say what stands elsewhere on the page
-# Containers whose articles are other people's or other pages' texts.
-FOREIGN_NAMES = re.compile(r"(?:^|[\s_\-])(?:ads?|advert\w*|sponsor\w*|promo\w*|related|comments?|comment-?list|replies|respond|disqus\w*)(?:$|[\s_\-])", re.I)
 # IN_NAMED is a container that only its name marks as a menu or the like; an article may still stand in it.
 IN_ARTICLE, PLAIN, IN_FORM, IN_NAMED, IN_CHROME, NAMED_ARTICLE = range(6)
 ARTICLES, OPEN = (IN_ARTICLE, NAMED_ARTICLE), (PLAIN, IN_FORM)
@@ -57,6 +78,19 @@ class Page:
     rows: list[tuple[int, str]] = field(default_factory=list)  # page_id and url of every row with these lines
 
 
+def ended_by(name: str, open_tags: list[tuple[str, int]]) -> int | None:
+    """The place of the open tag that a new tag ends, as HTML lets authors leave out some end tags."""
+    if name in ENDS_PARAGRAPH and open_tags and open_tags[-1][0] == "p":
+        return len(open_tags) - 1
+    ended, within = ENDS.get(name, ((), ()))
+    for i in range(len(open_tags) - 1, -1, -1) if ended else ():
+        if open_tags[i][0] in ended:
+            return i
+        if open_tags[i][0] in within:
+            break
+    return None
+
+
 def text_lines(source: str) -> tuple[list[str], list[int]]:
     """The page's blocks of text, white space turned into one space, and the zone of each."""
     lines, zones, held = [], [], []
@@ -84,7 +118,11 @@ def text_lines(source: str) -> tuple[list[str], list[int]]:
                     zone = open_tags[i][1]
                     del open_tags[i:]
                     break
-        elif name not in VOID and not (m[4] or "").endswith("/"):
+            continue
+        if (i := ended_by(name, open_tags)) is not None:
+            zone = open_tags[i][1]
+            del open_tags[i:]
+        if name not in VOID and not (m[4] or "").endswith("/"):
             open_tags.append((name, zone))
             named = " ".join(x.strip("\"'") for x in NAMED.findall(m[4])) if m[4] else ""
             if zone == IN_CHROME:
@@ -94,7 +132,7 @@ def text_lines(source: str) -> tuple[list[str], list[int]]:
                     zone = NAMED_ARTICLE if zone == IN_NAMED and name == "article" else IN_ARTICLE
             elif name in CHROME and not (name == "header" and zone in ARTICLES):
                 zone = IN_CHROME
-            elif named and name not in ("html", "body") and CHROME_NAMES.search(named) and CHROME_NAMES.search(named := LAYOUT_NAMES.sub("", named)):
+            elif named and name not in ("html", "body") and (CHROME_IN_ARTICLE if zone in ARTICLES else CHROME_NAMES).search(named := LAYOUT_NAMES.sub("", named)):
                 zone = IN_CHROME if FOREIGN_NAMES.search(named) else IN_NAMED
             elif name == "form" and zone != IN_NAMED:
                 zone = IN_FORM
@@ -104,25 +142,33 @@ def text_lines(source: str) -> tuple[list[str], list[int]]:
 
 
 def common_lines(a: list[str], b: list[str]) -> tuple[list[int], list[int]]:
-    """Positions in a and in b of one longest common subsequence."""
+    """Positions in a and in b of one longest common subsequence.
+
+    Each row of the table of lengths is one integer, with a 0 bit where the length grows: a bit for each pair
+    of lines that occur in both.
+    """
     both = set(a) & set(b)
     left, right = [i for i, x in enumerate(a) if x in both], [j for j, x in enumerate(b) if x in both]
-    length = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in range(len(left) - 1, -1, -1):
-        for j in range(len(right) - 1, -1, -1):
-            length[i][j] = length[i + 1][j + 1] + 1 if a[left[i]] == b[right[j]] else max(length[i + 1][j], length[i][j + 1])
-    i = j = 0
+    places = dict.fromkeys(both, 0)
+    for j, at in enumerate(right):
+        places[b[at]] |= 1 << j
+    full = (1 << len(right)) - 1
+    rows = [full]
+    for at in left:
+        same = rows[-1] & places[a[at]]
+        rows.append(((rows[-1] + same) | (rows[-1] - same)) & full)
     found: tuple[list[int], list[int]] = ([], [])
-    while i < len(left) and j < len(right):
-        if a[left[i]] == b[right[j]]:
-            found[0].append(left[i])
-            found[1].append(right[j])
-            i, j = i + 1, j + 1
-        elif length[i + 1][j] >= length[i][j + 1]:
-            i += 1
+    i, j = len(left), len(right) - 1
+    while i and j >= 0:
+        if rows[i] >> j & 1:
+            j -= 1
         else:
-            j += 1
-    return found
+            i -= 1
+            if rows[i] >> j & 1:
+                found[0].append(left[i])
+                found[1].append(right[j])
+                j -= 1
+    return found[0][::-1], found[1][::-1]
 
 
 def difference(page: Page, other: Page) -> bool:
