@@ -135,6 +135,17 @@ def test_passages_found_on_both_sides_of_a_gap(spark, first, gap, second):
         assert begin <= at <= begin + 7 and begin + size - 7 <= at + n <= begin + size
 
 
+def test_passage_found_whose_runs_occur_singly_before(spark):
+    rng = np.random.default_rng(3)
+    words = lambda n: [f"w{i}" for i in rng.integers(0, 10**6, n)]
+    passage = words(60)
+    made = [(i, " ".join(words(40) + passage[i : i + 5] + words(40))) for i in range(56)]
+    made += [(100, " ".join(words(30) + passage + words(90))), (101, " ".join(words(80) + passage + words(20)))]
+    (found,) = passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert (found.doc_id, found.other_id) == (101, 100) and found.n_words >= 46 and found.equal == 1
+    assert 80 <= found.first_word <= 87 and found.first_word - found.other_first_word == 50
+
+
 def test_every_copy_of_a_passage_found(spark):
     rng = random.Random(6)
     fresh = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
