@@ -257,8 +257,25 @@ def test_scores_equal_plain_counts(docs, rows):
     found = scoring.score_texts(docs, docs).collect()
     assert all(math.isclose(r.base_score, base[r.doc_id], rel_tol=1e-9) and r.n_known == r.n_tokens and r.train_tokens == total for r in found)
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
-    chances = scoring.train(np.random.default_rng(0).integers(0, 9, (20, 20)), steps=20)
-    assert np.allclose((10.0**chances).sum(axis=1), 1, atol=1e-4)
+    before, after = np.divmod(np.arange(400), 20)
+    model = scoring.train(before, after, np.random.default_rng(0).integers(0, 9, 400), 20, steps=20)
+    assert np.allclose((10.0 ** model.log10(before, after)).reshape(20, 20).sum(axis=1), 1, atol=1e-4)
+
+
+def test_more_words_get_symbols_of_their_own_as_the_vocabulary_grows(spark):
+    own = []
+    for n in (100, 1000, 10000):
+        texts = spark.range(n * 2).selectExpr(f"concat('w', id % {n}) as text")
+        own.append(len(scoring.count_words(texts).own))
+    assert own == [1 + 75, 1 + 161, 1 + 345]
+
+
+def test_blocks_of_contexts_train_the_same_model(monkeypatch):
+    before, after = np.divmod(np.arange(900), 30)
+    n = np.random.default_rng(1).integers(0, 50, 900)
+    whole = scoring.train(before, after, n, 30, steps=30).log10(before, after)
+    monkeypatch.setattr(scoring, "BLOCK", 7)
+    assert np.allclose(whole, scoring.train(before, after, n, 30, steps=30).log10(before, after), atol=1e-3)
 
 
 def test_an_end_token_that_tasks_do_not_hold_counts_once(spark, monkeypatch):

@@ -6,11 +6,14 @@ it; the token's share of its symbol's smoothed counts completes it, so the proba
 tokens, one unseen token of each ending included, sum to one.
 
 Training reads the whole training part once for word counts and once for the counts of neighbouring
-symbols. These are all that the objective needs, and their table has a fixed size.
+symbols, which are all that the objective needs. The words with a symbol of their own grow with the cube
+root of the number of distinct words: more text teaches the model more, and one machine can still train it
+(about 16,000 of them and some 250 million pairs at most for a billion distinct words).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.common import counted, read_table, split_of, written
+from wardline.llm.common import read_table, split_of, written
 from wardline.llm.words import LOWER, Texts, mix, slices, spans
 
-OWN = 512  # symbols of single words; the first is the end of a text
+OWN = 16  # words with a symbol of their own, as a multiple of the cube root of the number of distinct words
 ENDINGS = 512
-SYMBOLS = OWN + ENDINGS
+BLOCK = 128  # contexts trained at a time; their products stay in the processor's cache
 END = -1  # key of the end token
 LOOKED_UP = 200_000  # at most so many words whose counts every task holds; the others' counts are joined
 SMOOTH = 0.1
@@ -80,7 +83,7 @@ def count_words(training: DataFrame) -> Counts:
     top = table.where(level >= least).toPandas()
     key, amount, ending = (top[c].to_numpy(dtype=np.int64) for c in ("word", "n", "ending"))
     often = key[np.lexsort((key, -amount))]
-    own = np.concatenate([[END], often[often != END][: OWN - 1]])
+    own = np.concatenate([[END], often[often != END][: math.ceil(OWN * math.cbrt(distinct))]])
     single = np.isin(key, own)
     np.subtract.at(tokens, ending[single], amount[single])
     np.subtract.at(words, ending[single], 1)
@@ -92,7 +95,7 @@ def symbols(key: np.ndarray, ending: np.ndarray, own: np.ndarray) -> np.ndarray:
     """The symbol of every token."""
     order = np.argsort(own)
     place = np.minimum(np.searchsorted(own[order], key), len(own) - 1)
-    return np.where(own[order][place] == key, order[place], OWN + ending)
+    return np.where(own[order][place] == key, order[place], len(own) + ending)
 
 
 def _before(text: np.ndarray, symbol: np.ndarray) -> np.ndarray:
@@ -102,33 +105,73 @@ def _before(text: np.ndarray, symbol: np.ndarray) -> np.ndarray:
     return before
 
 
-def train(pairs: np.ndarray, size: int = 32, noise: int = 20, steps: int = 250, seed: int = 7) -> np.ndarray:
-    """log10 probability of each symbol (column) after each symbol (row), from the counts of neighbours.
+@dataclass(frozen=True)
+class Model:
+    """ln p(w after c) = contexts[c] . words[w] + bias[w] - norm[c]."""
+
+    contexts: np.ndarray
+    words: np.ndarray
+    bias: np.ndarray
+    norm: np.ndarray
+
+    def log10(self, before: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """log10 probability of each symbol after the one before it."""
+        out = np.empty(len(symbol))
+        for i in range(0, len(symbol), 1 << 15):
+            c, w = before[i : i + (1 << 15)], symbol[i : i + (1 << 15)]
+            out[i : i + (1 << 15)] = np.einsum("ij,ij->i", self.contexts[c], self.words[w]) + self.bias[w] - self.norm[c]
+        return np.minimum(out, 0) / math.log(10)
+
+
+def train(before: np.ndarray, after: np.ndarray, n: np.ndarray, symbols: int, size: int = 32, noise: int = 20, steps: int = 250, prior: float = 10.0, seed: int = 7) -> Model:
+    """The model of `symbols` symbols from the counts n of neighbours, sorted by the symbol before.
 
     The score of w after c is r_c . q_w + b_w. It is trained to tell each observed neighbour from
     `noise` draws of the symbols' overall distribution. The expected gradient over all pairs and
     draws is a product of matrices, so no draw is made. One more product normalises the result.
+    Every context counts as seen `prior` times more, before symbols in their overall shares.
     """
-    pairs = pairs.astype(np.float32) + np.float32(1e-3)
-    share = pairs.sum(axis=0) / pairs.sum()
-    seen = pairs.sum(axis=1, keepdims=True)
+    share = (np.bincount(after, weights=n, minlength=symbols) + 1e-3).astype(np.float32)
+    seen = (np.bincount(before, weights=n, minlength=symbols) + prior).astype(np.float32)[:, None]
+    share /= share.sum()
     rng = np.random.default_rng(seed)
-    values = [rng.normal(0, 0.1, (len(pairs), size)).astype(np.float32), rng.normal(0, 0.1, (len(pairs), size)).astype(np.float32), np.log(share)]
+    values = [rng.normal(0, 0.1, (symbols, size)).astype(np.float32), rng.normal(0, 0.1, (symbols, size)).astype(np.float32), np.log(share)]
     first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     weight = (1 / np.sqrt(seen * seen.mean())).astype(np.float32)  # rare contexts learn too
+    blocks = [slice(i, min(i + BLOCK, symbols)) for i in range(0, symbols, BLOCK)]
+    pair = before * symbols + after
+    cells = [slice(*np.searchsorted(before, [part.start, part.stop])) for part in blocks]
+    amount, chance, drawn = (n * weight[before, 0]).astype(np.float32), np.log(noise * share), -(noise * seen + prior) * weight
     for step in range(1, steps + 1):
         r, q, b = values
-        told = 1 / (1 + np.exp(-np.clip(r @ q.T + b - np.log(noise * share), -30, 30)))
-        pull = (pairs * (1 - told) - noise * seen * share * told) * weight
+        slopes = [np.empty_like(r), np.zeros_like(q), np.zeros_like(b)]
+        for part, cell in zip(blocks, cells, strict=True):
+            pull = r[part] @ q.T
+            pull += b - chance
+            np.exp(np.negative(np.clip(pull, -30, 30, out=pull), out=pull), out=pull)
+            pull += 1
+            np.reciprocal(pull, out=pull)  # the chance that a pair is told to be a neighbour
+            flat, at = pull.reshape(-1), pair[cell] - part.start * symbols
+            observed = amount[cell] * (1 - flat[at])
+            pull *= drawn[part]
+            pull += prior * weight[part]
+            pull *= share
+            flat[at] += observed
+            slopes[0][part] = pull @ q
+            slopes[1] += pull.T @ r[part]
+            slopes[2] += pull.sum(axis=0)
         rate = 0.05 * min(1.0, 2 * (1 - step / (steps + 1)))
-        for v, m, s, g in zip(values, first, second, (pull @ q, pull.T @ r, pull.sum(axis=0)), strict=True):
+        for v, m, s, g in zip(values, first, second, slopes, strict=True):
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
             v += rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
     r, q, b = values
-    score = r @ q.T + b
-    score -= score.max(axis=1, keepdims=True)
-    return ((score - np.log(np.exp(score).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32)
+    norm = np.empty(symbols, np.float32)
+    for part in blocks:
+        score = r[part] @ q.T + b
+        most = score.max(axis=1)
+        norm[part] = most + np.log(np.exp(score - most[:, None]).sum(axis=1))
+    return Model(r, q, b, norm)
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -143,17 +186,20 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     counts = count_words(training)
     keys, amounts, own, total = counts.keys, counts.amounts, counts.own, counts.tokens
 
-    def neighbours(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        cells = np.zeros(SYMBOLS * SYMBOLS, dtype=np.int64)
-        for texts in slices(batch.column("text")):
-            text, key, ending = tokenised(texts)
-            symbol = symbols(key, ending, own)
-            cells += np.bincount(_before(text, symbol) * SYMBOLS + symbol, minlength=len(cells))
-        found = np.flatnonzero(cells)
-        return found, cells[found]
-
-    model = train(counted(training.select("text"), neighbours, SYMBOLS * SYMBOLS).reshape(SYMBOLS, SYMBOLS))
-    within = np.concatenate([np.zeros(OWN), np.log10(counts.ending_tokens + SMOOTH * (counts.ending_words + 1))])
+    size = len(own) + ENDINGS
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column("text")):
+                text, key, ending = tokenised(texts)
+                symbol = symbols(key, ending, own)
+                pair, n = np.unique(_before(text, symbol) * size + symbol, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], names=["pair", "n"])
+
+    pairs = training.select("text").mapInArrow(neighbours, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas().sort_values("pair")
+    pair = pairs["pair"].to_numpy(dtype=np.int64)
+    model = train(pair // size, pair % size, pairs["n"].to_numpy(dtype=np.int64), size)
+    within = np.concatenate([np.zeros(len(own)), np.log10(counts.ending_tokens + SMOOTH * (counts.ending_words + 1))])
     floor = np.log10(total + SMOOTH * (counts.distinct + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +212,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
                 found = keys[place] == key if len(keys) else np.zeros(len(key), dtype=bool)
                 part = np.where(found, np.log10((amounts[place] if len(keys) else 0) + SMOOTH), 0.0)
                 base = np.bincount(text, weights=part - floor, minlength=n)
-                chance = model[_before(text, symbol), symbol] - within[symbol] + np.where(symbol < OWN, 0, part)
+                chance = model.log10(_before(text, symbol), symbol) - within[symbol] + np.where(symbol < len(own), 0, part)
                 rare = pa.ListArray.from_arrays(pa.array(np.searchsorted(text[~found], np.arange(n + 1)).astype(np.int32)), pa.array(key[~found]))
                 columns = [np.bincount(text, minlength=n), np.bincount(text[found], minlength=n), np.full(n, total), base, np.bincount(text, weights=chance, minlength=n)]
                 rows = batch.slice(texts.first, n)
