@@ -112,6 +112,21 @@ def test_vectors_given_twice_count_once(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 2, 1)] * 3 + [(2, 2, 1)] + [(3, 2, 1)] * 2 + [(4, 0, 4)]
 
 
+@pytest.mark.parametrize("least", [Fraction(1, 4), Fraction(1, 2), Fraction(4, 5)])
+def test_similar_texts_of_very_different_length_link(spark, least):
+    rng = random.Random(4)
+    made, expected = [], {}
+    for pair in range(60):
+        short = rng.randrange(5, 150)
+        long = rng.randrange(short, 5 * short)
+        begin = rng.randrange(long - short + 1)
+        words = [f"w{pair}x{i}" for i in range(long)]
+        made += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[begin : begin + short]))]
+        expected |= {2 * pair: 2 * pair, 2 * pair + 1: 2 * pair + (Fraction(short - 1, long - 1) < least)}
+    found = jaccard.near_duplicates(spark.createDataFrame(made, "doc_id long, text string"), size=2, least=least).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected
+
+
 def test_passages_found_between_documents(spark):
     rng = random.Random(9)
     fresh = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))

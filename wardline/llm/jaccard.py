@@ -18,6 +18,7 @@ compared by 52-bit hashes of shingles.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -75,8 +76,10 @@ def part_keys(tokens: np.ndarray, offsets: np.ndarray, least: Fraction) -> tuple
     count = np.diff(offsets)
     own = np.searchsorted(LEVELS, count, side="right") - 1
     which, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for up in (0, 1):
+    for up in itertools.count():
         level = own + up
+        if up and not (count * least.denominator >= least.numerator * LEVELS[level])[count > 0].any():
+            break  # no similar set is that large
         differ = 2 * (LEVELS[level + 1] - 1) * (least.denominator - least.numerator) // (least.denominator + least.numerator)
         # sets without any allowed difference are equal, and equal sets are one node already
         use = (count > 0) & (differ > 0)
