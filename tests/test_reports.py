@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
+from wardline.operators import slices
 from wardline.plans import reports
 
 
@@ -92,3 +95,22 @@ def test_star_keeps_every_fact_and_calendar_spans_all_dates(spark, sf0001):
     monday = calendar.where(F.col("day") == F.lit(dt.date(2024, 1, 1))).first()
     if monday:
         assert monday["iso_weekday"] == 1 and monday["quarter"] == 1
+
+
+def test_cube_counts_patients_in_tasks_of_bounded_size(spark, monkeypatch):
+    facts = spark.range(400).selectExpr(
+        "id % 50 - 1 AS patient_id", "1L AS doctor_id", "id % 3 AS hospital_id", "1L AS insurance_id",
+        "date_add(date'2024-01-01', int(id)) AS admission_date", "int(id % 90) AS age_at_admission",
+        "cast(id AS decimal(12,2)) AS billing_amount", "int(id % 7) AS length_of_stay",
+    )
+    patients = spark.range(-1, 49).selectExpr("id AS patient_id", "if(id % 2 = 0, 'F', 'M') AS gender")
+    others = [spark.range(3).withColumnRenamed("id", key) for key in ("doctor_id", "hospital_id", "insurance_id")]
+    whole = slices.dashboard_cube(facts, patients, *others)
+    assert whole.where("sliced_by = ''").select("admissions", "patients", "total_stay").first()[:] == (400, 49, 1197)
+    monkeypatch.setattr(slices, "SLICED_FACTS", 10)
+    dealt = slices.dashboard_cube(facts, patients, *others)
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        dealt.explain()
+    assert "hashpartitioning(patient_id" in plan.getvalue() and ", 41), REPARTITION_BY_NUM" in plan.getvalue()
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, whole.collect()))
