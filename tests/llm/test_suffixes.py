@@ -76,3 +76,15 @@ def test_suffixes_are_in_order():
     starts = np.flatnonzero(rng.integers(0, 3, len(data) - 71))
     found = [data[i : i + 72].tobytes() for i in suffixes.suffix_order(data, starts)]
     assert len(found) == len(starts) and found == sorted(found)
+
+
+def test_only_repeated_strings_are_put_in_order(monkeypatch):
+    """Made-up random bytes with one passage of 80 given twice: 31 strings of 50, twice each."""
+    data = np.random.default_rng(2).integers(97, 123, 20_000).astype(np.uint8)
+    data[15_000:15_080] = data[3_000:3_080]
+    sorted_starts, order = [], suffixes.suffix_order
+    monkeypatch.setattr(suffixes, "suffix_order", lambda data, starts: sorted_starts.append(len(starts)) or order(data, starts))
+    starts = np.arange(len(data) - 49)
+    found = suffixes.first_owners(data, starts, starts // 10_000)
+    assert np.flatnonzero(found != starts // 10_000).tolist() == list(range(15_000, 15_031))
+    assert sorted_starts == [62]

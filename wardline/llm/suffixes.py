@@ -2,10 +2,10 @@
 
 Two equal strings of `length` bytes have the same seed: the least hash among their short grams. A first
 scan finds the seeds that more than one text has. A second one cuts out the text around those seeds and
-brings equal seeds together, so equal strings always meet. There the suffixes of the gathered text are
-sorted by a difference cover: sampled positions are named by triples of words, the names are sorted by
-triples again, and the remaining positions are merged in through their sampled followers. Neighbours in
-that order with equal prefixes are repeats.
+brings equal seeds together, so equal strings always meet. There strings whose hash stands alone are set
+aside, and the suffixes of the remaining text are sorted by a difference cover: sampled positions are named
+by triples of words, the names are sorted by triples again, and the remaining positions are merged in
+through their sampled followers. Neighbours in that order with equal prefixes are repeats.
 """
 
 from __future__ import annotations
@@ -146,23 +146,32 @@ def shared_seeds(texts: DataFrame, length: int = LENGTH) -> np.ndarray:
     return out
 
 
-def _ranks(*keys: np.ndarray) -> np.ndarray:
-    """The place of each item among the distinct ones, from 1; the first key counts most."""
-    order = np.lexsort(keys[::-1])
+def _ranks(key: np.ndarray) -> np.ndarray:
+    """The place of each item among the distinct ones, from 1."""
+    order = np.argsort(key)
+    in_order = key[order]
     new = np.zeros(len(order), dtype=bool)
-    for key in keys:
-        sorted_key = key[order]
-        new[1:] |= sorted_key[1:] != sorted_key[:-1]
-    out = np.empty(len(order), dtype=np.int64)
+    new[1:] = in_order[1:] != in_order[:-1]
+    out = np.empty(len(order), dtype=np.uint64)
     out[order] = np.cumsum(new) + 1
     return out
 
 
-def _smaller(own: tuple[np.ndarray, ...], others: tuple[np.ndarray, ...]) -> np.ndarray:
-    """For each own item the number of others below it."""
+def _joined(ranks: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """One number for each row of ranks that sorts like the row; a single sort of it replaces one for each column."""
+    for other in others:
+        bits = int(other.max(initial=0)).bit_length()
+        if int(ranks.max(initial=0)).bit_length() + bits > 64:
+            ranks = _ranks(ranks)
+        ranks = (ranks << np.uint64(bits)) | other
+    return ranks
+
+
+def _below(own: tuple[np.ndarray, ...], others: tuple[np.ndarray, ...]) -> np.ndarray:
+    """For each own row of ranks the number of other rows below it."""
     n = len(own[0])
-    rank = _ranks(*(np.concatenate(pair) for pair in zip(own, others, strict=True)))
-    return np.searchsorted(np.sort(rank[n:]), rank[:n])
+    rows = _joined(*(np.concatenate(pair) for pair in zip(own, others, strict=True)))
+    return np.searchsorted(np.sort(rows[n:]), rows[:n])
 
 
 def suffix_order(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -171,28 +180,45 @@ def suffix_order(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     Positions count in words of eight bytes; those whose word number isn't a multiple of three are the
     sample. From any two positions, at most two words on, both are sampled.
     """
-    word = words_at(np.concatenate([data, np.zeros(FARTHEST + TRIPLE, np.uint8)]))
+    word = _ranks(words_at(np.concatenate([data, np.zeros(FARTHEST + TRIPLE, np.uint8)])))
     kind = (np.arange(len(data) + FARTHEST) // WORD) % 3
     sample = np.flatnonzero(kind)
-    name = np.zeros(len(kind) + 2 * TRIPLE, dtype=np.int64)
-    name[sample] = _ranks(word[sample], word[sample + WORD], word[sample + 2 * WORD])
+    name = np.zeros(len(kind) + 2 * TRIPLE, dtype=np.uint64)
+    name[sample] = _ranks(_joined(word[sample], word[sample + WORD], word[sample + 2 * WORD]))
     wanted = np.zeros(len(kind), dtype=bool)
     for ahead in (0, WORD, 2 * WORD):
         wanted[starts + ahead] = True
     sample = np.flatnonzero(wanted & (kind > 0))
-    rank = np.zeros(len(kind), dtype=np.int64)
-    rank[sample] = _ranks(name[sample], name[sample + TRIPLE], name[sample + 2 * TRIPLE])
+    rank = np.zeros(len(kind), dtype=np.uint64)
+    rank[sample] = _ranks(_joined(name[sample], name[sample + TRIPLE], name[sample + 2 * TRIPLE]))
     rest, one, two = (starts[kind[starts] == k] for k in range(3))
     sampled = np.concatenate([one, two])
-    sampled = sampled[np.argsort(rank[sampled], kind="stable")]
-    below = _smaller((word[rest], rank[rest + WORD]), (word[one], rank[one + WORD]))
-    below += _smaller((word[rest], word[rest + WORD], rank[rest + 2 * WORD]), (word[two], word[two + WORD], rank[two + 2 * WORD]))
-    order = np.lexsort((rank[rest + WORD], word[rest]))
-    return np.insert(sampled, below[order], rest[order])
+    sampled = sampled[np.argsort(rank[sampled])]
+    rest = rest[np.argsort(_joined(word[rest], rank[rest + WORD]))]
+    below = _below((word[rest], rank[rest + WORD]), (word[one], rank[one + WORD]))
+    below += _below((word[rest], word[rest + WORD], rank[rest + 2 * WORD]), (word[two], word[two + WORD], rank[two + 2 * WORD]))
+    return np.insert(sampled, below, rest)
+
+
+def found_twice(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Which starts have a string of `length` bytes that others have too; equal hashes may bring in a few more."""
+    name = hashes(data, starts, starts + length)
+    twice = np.sort(name)
+    twice = twice[1:][twice[1:] == twice[:-1]]
+    return np.flatnonzero(twice[np.minimum(np.searchsorted(twice, name), len(twice) - 1)] == name) if len(twice) else np.zeros(0, np.int64)
 
 
 def first_owners(data: np.ndarray, starts: np.ndarray, owner: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """For each start the least owner of an equal string of `length` bytes; owner has one for each start."""
+    """For each start the least owner of an equal string of `length` bytes; owner has one for each start.
+
+    Most strings stand alone, so only the text under the others is put in order.
+    """
+    out, again = owner.astype(np.int64), found_twice(data, starts, length)
+    if not len(again):
+        return out
+    steps = np.bincount(starts[again], minlength=len(data) + 1) - np.bincount(starts[again] + length, minlength=len(data) + 1)
+    under = np.cumsum(steps)[:-1] > 0
+    data, starts, owner = data[under], (np.cumsum(under) - 1)[starts[again]], owner[again]
     place = np.zeros(len(data), dtype=np.int64)
     place[starts] = np.arange(len(starts))
     order = suffix_order(data, starts)
@@ -202,8 +228,7 @@ def first_owners(data: np.ndarray, starts: np.ndarray, owner: np.ndarray, length
         here = word[order + ahead]
         new[1:] |= here[1:] != here[:-1]
     at, first = place[order], np.flatnonzero(new)
-    out = np.empty(len(starts), dtype=np.int64)
-    out[at] = np.repeat(np.minimum.reduceat(owner[at], first), np.diff(np.append(first, len(order))))
+    out[again[at]] = np.repeat(np.minimum.reduceat(owner[at], first), np.diff(np.append(first, len(order))))
     return out
 
 
