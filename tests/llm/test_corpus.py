@@ -127,6 +127,17 @@ def test_similar_texts_of_very_different_length_link(spark, least):
     assert {r.doc_id: r.component_id for r in found} == expected
 
 
+def test_sets_without_common_shingles_share_no_keys():
+    """Random sets whose sizes leave many parts empty: keys for those would tie half of a large corpus together."""
+    rng = np.random.default_rng(3)
+    count = rng.integers(150, 400, 500)
+    offsets = np.concatenate([[0], np.cumsum(count)])
+    tokens = np.concatenate([np.sort(rng.integers(0, 1 << 52, n).astype(np.uint64)) for n in count])
+    which, keys = jaccard.part_keys(tokens, offsets, Fraction(8, 10))
+    _, sets = np.unique(np.unique(np.stack([keys, which]), axis=1)[0], return_counts=True)
+    assert (sets > 1).sum() < 20
+
+
 def test_passages_found_between_documents(spark):
     rng = random.Random(9)
     fresh = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))

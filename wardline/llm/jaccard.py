@@ -70,8 +70,9 @@ def part_keys(tokens: np.ndarray, offsets: np.ndarray, least: Fraction) -> tuple
     """Set index and key of every part of every set, for each size level in which a similar set may lie.
 
     A level's sets have at most r shingles, so similar ones differ in at most 2r(1-t)/(1+t). There
-    are that many parts, one more, and SPARE. A set with more than SPARE empty parts gives keys for
-    those too; then two similar sets always share a key.
+    are that many parts, one more, and SPARE. A set gives keys for its empty parts only if a similar set
+    may differ from it in all the others; then two similar sets always share a key. Keys for empty parts
+    bring together sets that have nothing in common, so they must stay rare.
     """
     count = np.diff(offsets)
     own = np.searchsorted(LEVELS, count, side="right") - 1
@@ -96,7 +97,10 @@ def part_keys(tokens: np.ndarray, offsets: np.ndarray, least: Fraction) -> tuple
         which.append(text[first])
         keys.append(mix(np.add.reduceat(mix(chosen), first) ^ label(text[first], part[first])))
         filled = np.bincount(text[first], minlength=len(count))
-        for i in np.flatnonzero(parts - filled > SPARE):
+        # no set that is similar to one of these counts has more shingles than `largest`, or differs in more than `apart`
+        largest = np.minimum(count * least.denominator // least.numerator, LEVELS[level + 1] - 1)
+        apart = (count + largest) * (least.denominator - least.numerator) // (least.denominator + least.numerator)
+        for i in np.flatnonzero(use & (apart >= filled)):
             empty = np.setdiff1d(np.arange(parts[i]), part[first][text[first] == i].astype(np.int64))
             which.append(np.full(len(empty), i))
             keys.append(mix(label(np.full(len(empty), i), empty)))

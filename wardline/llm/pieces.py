@@ -231,17 +231,18 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     frame = documents.select(*kept, "text")
 
     space, none = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    whole = lambda column: next(slices(column, column.nbytes + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep_learned(vocabulary)
         for batch in batches:
-            column = batch.column("text").cast(pa.large_string())
-            spaced = pc.if_else(pc.greater(pc.binary_length(column), 0), pc.binary_join_element_wise(space, column, none, null_handling="skip"), column)
-            missing = column.is_null()
-            for raw in slices(spaced, SLICE):
-                n = len(raw)
-                marked = pc.any(pc.match_substring(spaced.slice(raw.first, n), MARK)).as_py()
-                texts = next(slices(pc.replace_substring(spaced.slice(raw.first, n), MARK, " "), len(raw.data) + 1)) if marked else raw
+            for part in slices(batch.column("text"), SLICE):
+                # Only a slice at a time is copied, so a task's memory doesn't follow the batch.
+                n = len(part)
+                column = batch.column("text").slice(part.first, n).cast(pa.large_string())
+                spaced = pc.if_else(pc.greater(pc.binary_length(column), 0), pc.binary_join_element_wise(space, column, none, null_handling="skip"), column)
+                raw = whole(spaced)
+                texts = whole(pc.replace_substring(spaced, MARK, " ")) if pc.any(pc.match_substring(spaced, MARK)).as_py() else raw
                 ids, offsets = encode_texts(texts, vocabulary)
                 back, place = decode_ids(ids, vocabulary.texts)
                 if len(back) == len(raw.data) and np.array_equal(place[offsets], raw.offsets):
@@ -250,8 +251,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 else:
                     same = np.array([np.array_equal(back[place[offsets[i]] : place[offsets[i + 1]]], raw.data[raw.offsets[i] : raw.offsets[i + 1]]) for i in range(n)])
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
-                lists = pc.if_else(missing.slice(raw.first, n), pa.scalar(None, lists.type), lists)
-                rows = batch.slice(raw.first, n)
+                lists = pc.if_else(column.is_null(), pa.scalar(None, lists.type), lists)
+                rows = batch.slice(part.first, n)
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists, pa.array(np.diff(offsets)), pa.array(same)], names=[*kept, "token_ids", "n_tokens", "round_trip"])
 
     extra = StructType.fromDDL("token_ids array<int>, n_tokens long, round_trip boolean").fields
