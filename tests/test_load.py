@@ -169,3 +169,13 @@ def test_compaction_keeps_the_visible_tables(spark, store):
     assert result.succeeded and result.inserted_facts == 1 and result.already_loaded == 0
     ids = [r["admission_id"] for r in compacted.table("admissions").collect()]
     assert len(ids) == len(set(ids)) == 4
+
+
+def test_recording_a_load_moves_its_rows_without_a_job(spark, store):
+    load_id = store.next_load_id()
+    store.write_delta("doctors", load_id, spark.createDataFrame([(7, "Al Poe")], DOCTORS_SCHEMA))
+    spark.sparkContext.setJobGroup("recording", "one load")
+    store.record({"load_id": load_id, "upload_id": 1, "succeeded": True, "reason": "", "inserted_doctors": 1})
+    started = list(spark.sparkContext.statusTracker().getJobIdsForGroup("recording"))
+    spark.sparkContext.setJobGroup("tests", "other jobs")
+    assert started == [] and store.table("doctors").where("doctor_id = 7").count() == 1
