@@ -22,6 +22,7 @@ UNKNOWN = "und"
 TRIGRAM_BINS = 1 << 15
 WORD_BINS = 1 << 14
 SLICE = 1_000_000  # bytes of text searched at a time; bounds the work arrays
+LEARN_SLICE = 250_000  # bytes of text counted at a time; a byte takes some 80 bytes of work arrays
 # First code points of the script ranges told apart; a range ends where the next begins.
 SCRIPTS = {
     0x0000: "Latin", 0x0370: "Greek", 0x0400: "Cyrillic", 0x0530: "Armenian", 0x0590: "Hebrew", 0x0600: "Arabic",
@@ -105,11 +106,12 @@ def learn(labelled: DataFrame) -> LanguageModel:
     languages = sorted(r[0] for r in known.select("lang").distinct().collect())
     width = TRIGRAM_BINS + WORD_BINS + len(SCRIPT_NAMES)
     place = {lang: i * width for i, lang in enumerate(languages)}
+    size = max(1, width * len(languages))
 
     def count(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         base = np.array([place[x] for x in batch.column("lang").to_pylist()], dtype=np.int64)
-        found, amounts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for texts in slices(batch.column("text")):
+        total = np.zeros(size, np.int64)
+        for texts in slices(batch.column("text"), LEARN_SLICE):
             here = base[texts.first : texts.first + len(texts)]
             words = spans(texts, fold=LOWER)
             at, script = letters(texts)
@@ -121,12 +123,11 @@ def learn(labelled: DataFrame) -> LanguageModel:
                 here[words.text] + TRIGRAM_BINS + (words.key % WORD_BINS).astype(np.int64),
                 here[text] + TRIGRAM_BINS + WORD_BINS + script,
             ):
-                cell, n = np.unique(cells, return_counts=True)
-                found.append(cell)
-                amounts.append(n)
-        return np.concatenate(found), np.concatenate(amounts)
+                total += np.bincount(cells, minlength=size)
+        found = np.flatnonzero(total)
+        return found, total[found]
 
-    total = counted(known.select("lang", "text"), count, max(1, width * len(languages)))
+    total = counted(known.select("lang", "text"), count, size)
     total = total[: width * len(languages)].reshape(-1, width).astype(float)
     share = lambda part: (np.log(part + 0.5) - np.log(part.sum(axis=1, keepdims=True) + 0.5 * part.shape[1])).astype(np.float32)
     by_script = total[:, TRIGRAM_BINS + WORD_BINS :]
