@@ -94,3 +94,9 @@ def test_checks_run_on_the_test_tables(spark, sf0001):
     assert jobs.check_foreign_keys(spark, sf0001).count() == 0
     assert jobs.check_unique_keys(spark, sf0001).count() == 0
     assert jobs.check_not_null(spark, sf0001).where("null_rows > 0").count() == 0
+
+
+def test_repeated_texts_are_found_by_their_hashes(spark):
+    texts = spark.createDataFrame([("a",), ("b",), ("a",), ("a ",), ("",), ("",)], "value string")
+    found = quality.repeated_texts(texts)
+    assert sorted(map(tuple, found.collect())) == [("", 2), ("a", 2)]

@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wardline.functions import parsing
 from wardline.functions.text import match_key, non_blank
@@ -52,17 +53,30 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def repeated_texts(texts: DataFrame) -> DataFrame:
+    """Texts in the column `value` that occur more than once, with their copies.
+
+    Their 64-bit hashes are counted first. Most keys are unique, so a task holds a short number for each
+    instead of the text, and only texts whose hash occurs again are counted themselves.
+    """
+    hashed = texts.select("value", F.xxhash64("value").alias("_hash"))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash")
+    return hashed.join(again, "_hash", "left_semi").groupBy("value").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+
+
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Values occurring more than once in a key column: table_name, column_name, value, copies."""
     found = []
     for table, column, by_name in UNIQUE_KEYS:
-        value = match_key(F.col(column)) if by_name else F.col(column).cast("string")
-        dupes = (
-            tables[table].where(F.col(column).isNotNull())
-            .groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1)
-        )
-        found.append(dupes.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "copies"))
+        value = match_key(F.col(column)) if by_name else F.col(column)
+        values = tables[table].where(F.col(column).isNotNull()).select(value.alias("value"))
+        if isinstance(values.schema["value"].dataType, StringType):
+            dupes = repeated_texts(values)
+        else:
+            dupes = values.groupBy("value").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+        found.append(dupes.select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col("value").cast("string").alias("value"), "copies"
+        ))
     return _union(found)
 
 
