@@ -179,3 +179,9 @@ def test_recording_a_load_moves_its_rows_without_a_job(spark, store):
     started = list(spark.sparkContext.statusTracker().getJobIdsForGroup("recording"))
     spark.sparkContext.setJobGroup("tests", "other jobs")
     assert started == [] and store.table("doctors").where("doctor_id = 7").count() == 1
+
+
+def test_an_upload_without_rows_fails_before_the_warehouse_is_read(spark, store, monkeypatch):
+    monkeypatch.setattr(store, "snapshot", lambda: pytest.fail("the warehouse was read"))
+    result = load_upload(store, staged_of(spark, [row()]).limit(0), 1)
+    assert not result.succeeded and result.reason == "no staged rows" and store.audit_log().where("upload_id = 1").count() == 1
